@@ -69,9 +69,19 @@ FHV_LEGACY_NAMES = {
 }
 
 
+_SIMPLE_TYPES = {"INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
+                 "STRING": T.StringType(), "TIMESTAMP": T.TimestampType(), "DATE": T.DateType(),
+                 "BOOLEAN": T.BooleanType(), "BINARY": T.BinaryType(), "LONG": T.LongType()}
+
+
 def struct_of(ddl: str) -> T.StructType:
-    """Parse a DDL column list into a StructType."""
-    return T.StructType.fromDDL(ddl)
+    """A StructType from a flat ``name TYPE, ...`` column list (no session
+    needed, so layouts can be built at import time)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 
 def column_names(ddl: str) -> list[str]:
