@@ -1,0 +1,141 @@
+"""Avro binary encoding of flat records.
+
+Uses Spark's ``to_avro``/``from_avro`` when the Avro data source is loaded.
+Without it, records of primitive fields (string, int, long, double, each
+optionally nullable) are encoded per Arrow batch on the executors: a varint
+length and UTF-8 bytes for text, zig-zag varints for integers, eight
+little-endian bytes for doubles, and a branch index before nullable values.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(),
+                "double": T.DoubleType()}
+
+
+def avro_schema(name: str, fields: list[tuple[str, str, bool]]) -> str:
+    """Avro schema JSON of a flat record: (field, avro type, required)."""
+    return json.dumps({"type": "record", "name": name, "fields": [
+        {"name": n, "type": t if required else ["null", t], **({} if required else {"default": None})}
+        for n, t, required in fields]})
+
+
+def avro_available(spark: SparkSession) -> bool:
+    try:
+        from pyspark.sql.avro.functions import to_avro
+        spark.range(1).select(to_avro(F.struct(F.lit(1).alias("x")))).collect()
+        return True
+    except Exception:
+        return False
+
+
+def _varint(n: int, out: bytearray) -> None:
+    z = (n << 1) ^ (n >> 63)
+    while z & ~0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+
+
+def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+    shift = result = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            break
+        shift += 7
+    return (result >> 1) ^ -(result & 1), pos
+
+
+def _write_value(value, avro_type: str, out: bytearray) -> None:
+    if avro_type == "string":
+        data = value.encode("utf-8")
+        _varint(len(data), out)
+        out += data
+    elif avro_type in ("int", "long"):
+        _varint(int(value), out)
+    elif avro_type == "double":
+        out += struct.pack("<d", float(value))
+    else:
+        raise ValueError(f"unsupported Avro type {avro_type}")
+
+
+def _read_value(buf: bytes, pos: int, avro_type: str):
+    if avro_type == "string":
+        size, pos = _read_varint(buf, pos)
+        return buf[pos:pos + size].decode("utf-8"), pos + size
+    if avro_type in ("int", "long"):
+        return _read_varint(buf, pos)
+    return struct.unpack_from("<d", buf, pos)[0], pos + 8
+
+
+def encode_row(values, fields) -> bytes:
+    out = bytearray()
+    for value, (_, avro_type, required) in zip(values, fields):
+        missing = value is None or (isinstance(value, float) and pd.isna(value))
+        if required:
+            if missing:
+                raise ValueError("required field is null")
+            _write_value(value, avro_type, out)
+        elif missing:
+            _varint(0, out)
+        else:
+            _varint(1, out)
+            _write_value(value, avro_type, out)
+    return bytes(out)
+
+
+def decode_row(data: bytes, fields) -> dict:
+    pos, row = 0, {}
+    for name, avro_type, required in fields:
+        if not required:
+            branch, pos = _read_varint(data, pos)
+            if branch == 0:
+                row[name] = None
+                continue
+        row[name], pos = _read_value(data, pos, avro_type)
+    return row
+
+
+def to_avro_binary(record: Column, fields: list[tuple[str, str, bool]], native: bool) -> Column:
+    """Encode a struct column whose fields follow ``fields``."""
+    if native:
+        from pyspark.sql.avro.functions import to_avro
+        return to_avro(record, avro_schema("Record", fields))
+
+    @F.pandas_udf(T.BinaryType())
+    def encode(frame: pd.DataFrame) -> pd.Series:
+        names = [n for n, _, _ in fields]
+        rows = frame[names].astype(object).itertuples(index=False, name=None)
+        return pd.Series([encode_row(r, fields) for r in rows], dtype=object)
+
+    return encode(record)
+
+
+def from_avro_binary(data: Column, fields: list[tuple[str, str, bool]], native: bool) -> Column:
+    """Decode Avro binary values written with ``fields`` into a struct."""
+    if native:
+        from pyspark.sql.avro.functions import from_avro
+        return from_avro(data, avro_schema("Record", fields))
+    schema = T.StructType([T.StructField(n, _SPARK_TYPES[t], not req) for n, t, req in fields])
+
+    @F.pandas_udf(schema)
+    def decode(values: pd.Series) -> pd.DataFrame:
+        rows = [decode_row(v, fields) for v in values]
+        frame = pd.DataFrame(rows, columns=[n for n, _, _ in fields])
+        for n, t, _ in fields:
+            if t in ("int", "long"):
+                frame[n] = frame[n].astype("Int32" if t == "int" else "Int64")
+        return frame
+
+    return decode(data)

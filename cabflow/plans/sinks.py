@@ -174,3 +174,9 @@ SELECT 'yellow' AS service, 2021 AS year, m.month,
        count(t.passenger_count)::BIGINT AS rows_written
 FROM m LEFT JOIN t ON m.month = t.month GROUP BY m.month
 """
+
+# Reference statements: what each sink reads back, given its input tables.
+PARQUET_SINK_MODES_SQL = "SELECT * FROM fhv_trips UNION ALL SELECT * FROM fhv_trips"
+PARQUET_SINK_REPARTITIONED_SQL = "SELECT * FROM green_trips"
+CSV_SINK_SQL = "SELECT * FROM green_trips"
+OBJECT_STORE_COPY_SQL = "SELECT * FROM yellow_trips"

@@ -91,3 +91,27 @@ def publish(messages: DataFrame, where: TopicLocation) -> None:
     base = -1 if start is None else start
     numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(base + 1))
     numbered.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(where.path)
+
+
+RAW_DDL = "msg_offset BIGINT, msg_partition INT, record_time TIMESTAMP, key BINARY, value BINARY"
+
+
+def publish_bytes(messages: DataFrame, where: TopicLocation) -> None:
+    """Append messages whose key and value are bytes (BINARY columns)."""
+    if where.fmt == "kafka":
+        (messages.select("key", "value").write.format("kafka").option("topic", where.topic)
+         .options(**where.options).save())
+        return
+    numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id())
+    cols = [f.name for f in struct_of(RAW_DDL).fields]
+    numbered.select(*cols).write.mode("append").parquet(where.path)
+
+
+def read_bytes(spark: SparkSession, where: TopicLocation) -> DataFrame:
+    """All messages of a byte topic from the earliest position."""
+    if where.fmt == "kafka":
+        return (spark.read.format("kafka").option("subscribe", where.topic)
+                .option("startingOffsets", "earliest").options(**where.options).load()
+                .select(F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
+                        F.col("timestamp").alias("record_time"), "key", "value"))
+    return spark.read.schema(struct_of(RAW_DDL)).parquet(where.path)
