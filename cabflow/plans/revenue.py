@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import exact_sum, hour_start, month_start
+from cabflow.functions.money import as_cents, from_cents
 from cabflow.functions.timeparts import as_timestamp
 from cabflow.operators.trips import unify_services
 from cabflow.operators.zones import join_zone
@@ -109,12 +110,12 @@ def keyed_reduce(trips: DataFrame, pickup_col: str,
     keyed = (trips.filter(F.col(pickup_col) >= F.lit(as_timestamp(since)))
              .select(hour_start(pickup_col).alias("hour"),
                      F.col("PULocationID").alias("zone"),
-                     F.col("total_amount").try_cast("decimal(20,2)").alias("amount"),
+                     as_cents("total_amount").alias("amount"),
                      F.spark_partition_id().alias("part")))
     partial = keyed.groupBy("hour", "zone", "part").agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("count"))
     return partial.groupBy("hour", "zone").agg(
-        F.sum("revenue").cast("double").alias("revenue"),
+        from_cents(F.sum("revenue")).alias("revenue"),
         F.sum("count").cast("bigint").alias("count"))
 
 
