@@ -34,14 +34,16 @@ def split_fields(line: str | Column) -> Column:
     quotes removed and doubled quotes undone.  An empty line has one empty
     field.  Lines without quotes take the plain split."""
     c = _col(line)
-    raw = F.when(c.contains('"'), F.split(c, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(c, ",", -1))
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
         inner = F.substring(x, 2, F.length(x) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(raw, unquote)
+    # The quote-aware split (and its per-field lambda, which runs without
+    # generated code) is only paid by lines that contain a quote.
+    return F.when(c.contains('"'), F.transform(F.split(c, _COMMA_OUTSIDE_QUOTES, -1), unquote)) \
+        .otherwise(F.split(c, ",", -1))
 
 
 def empty_as_null(cell: Column) -> Column:

@@ -17,8 +17,8 @@ from cabflow.functions.codes import dataset_name
 from cabflow.functions.cells import parse_time
 from cabflow.schemas import FILE_DDL, FHV_FILE_DDL, FHV_LEGACY_NAMES, SERVICES, TIME_COLUMNS
 from cabflow.session import fresh_path
-from cabflow.sources.csv_lines import (cell_by_name, layout, legacy_renames, select_files,
-                                       split_lines, typed_by_name)
+from cabflow.sources.csv_lines import (bind_by_name, header_table, layout, legacy_renames,
+                                       select_files, split_lines)
 from cabflow.sources.lake import (overwrite_partitions, read_months, rejected_path,
                                   service_path, with_retries)
 from cabflow.sources.tables import read_table
@@ -59,9 +59,9 @@ def missing_months(lines: DataFrame, services, years, months) -> list[tuple]:
 
 
 def parse_service(lines: DataFrame, service: str, years=None, months=None) -> DataFrame:
-    split = split_lines(select_files(lines, [service], years, months),
-                        renames=legacy_renames(service))
-    return split
+    chosen = select_files(lines, [service], years, months)
+    return split_lines(chosen, renames=legacy_renames(service),
+                       headers=header_table(chosen, legacy_renames(service)))
 
 
 def backfill(lines: DataFrame, lake: str, services=None, years=None, months=None) -> LoadResult:
@@ -78,7 +78,7 @@ def backfill(lines: DataFrame, lake: str, services=None, years=None, months=None
     reports = []
     for service in services:
         split = parse_service(lines, service, years, months)
-        loaded = split.filter("well_formed").select(*typed_by_name(FILE_DDL[service]), "year", "month")
+        loaded = bind_by_name(split.filter("well_formed"), FILE_DDL[service], keep=("year", "month"))
         rejected = split.filter(~F.col("well_formed")).select("file_name", "line_no", "line", "year", "month")
         overwrite_partitions(loaded, service_path(lake, service))
         overwrite_partitions(rejected, rejected_path(lake, service))
@@ -133,7 +133,7 @@ def backfill_fhv_year(lines: DataFrame, root: str, year: int = 2019,
     months = [int(m) for m in months]
     missing = missing_months(lines, ["fhv"], [year], months)
     split = parse_service(lines, "fhv", [year], months)
-    rows = split.filter("well_formed").select(*typed_by_name(FHV_FILE_DDL), "year", "month")
+    rows = bind_by_name(split.filter("well_formed"), FHV_FILE_DDL, keep=("year", "month"))
     csv_root, parquet_root = f"{root}/csv", f"{root}/parquet"
     overwrite_partitions(rows, csv_root, fmt="csv", header="true", compression="gzip",
                          timestampFormat="yyyy-MM-dd HH:mm:ss", **CSV_TEXT_OPTIONS)
@@ -173,12 +173,11 @@ def land_months(lines: DataFrame, bucket: str, services=("yellow",), years=(2021
     for service in services:
         split = parse_service(lines, service, years, months).filter("well_formed")
         pickup, dropoff = TIME_COLUMNS[service]
-        cols = []
-        for name, _ in layout(FILE_DDL[service]):
-            cell = F.when(cell_by_name(name) != "", cell_by_name(name))
-            cols.append((parse_time(cell) if name in (pickup, dropoff) else cell).alias(name))
-        frames.append((service, split.select(
-            dataset_name(F.lit(service), F.col("year"), F.col("month")).alias("dataset"), *cols)))
+        texts = bind_by_name(split, FILE_DDL[service], typed=False, keep=("year", "month"))
+        frames.append((service, texts.select(
+            dataset_name(F.lit(service), F.col("year"), F.col("month")).alias("dataset"),
+            *[(parse_time(F.col(n)) if n in (pickup, dropoff) else F.col(n)).alias(n)
+              for n, _ in layout(FILE_DDL[service])])))
     for service, frame in frames:
         path = f"{bucket.rstrip('/')}/{service}"
         with_retries(lambda: overwrite_partitions(frame, path, partition_cols=("dataset",)))
