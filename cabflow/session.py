@@ -23,6 +23,23 @@ JOB_SETTINGS = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: read splits
+# of 256 MiB, many initial shuffle partitions that adaptive execution then
+# coalesces toward 256 MiB each, and skewed join partitions split when they
+# exceed five times the median.  Stateful streams fix their partition count
+# at first start, so it is set explicitly.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in JOB_SETTINGS.items():
@@ -31,12 +48,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "cabflow", master: str | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs in this package."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session configured for the jobs in this package;
+    ``cluster`` adds the large-cluster settings above."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
+    settings = {**JOB_SETTINGS, **(CLUSTER_SETTINGS if cluster else {}), **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

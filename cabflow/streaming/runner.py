@@ -10,15 +10,39 @@ instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+# Jobs stop once the available data is processed.  A trailing micro-batch
+# without data would only advance the watermark and evict state, which the
+# next run does anyway, so it is skipped.
+QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+@contextmanager
+def query_settings(spark, settings: dict[str, str] = QUERY_SETTINGS):
+    """Session settings for queries started inside the block (a streaming
+    query copies the session's settings when it starts)."""
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append-mode stream into a Parquet folder (exactly-once file sink)."""
-    query = (stream.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    with query_settings(stream.sparkSession):
+        query = (stream.writeStream.format("parquet").option("path", path)
+                 .option("checkpointLocation", checkpoint).outputMode("append")
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -38,9 +62,10 @@ def run_batches(stream: DataFrame, root: str, checkpoint: str,
                 outputs: dict[str, Callable[[DataFrame], DataFrame]],
                 mode: str = "append") -> None:
     """Run the stream, writing every micro-batch through ``outputs``."""
-    query = (stream.writeStream.foreachBatch(batch_writer(outputs)(root))
-             .option("checkpointLocation", checkpoint).outputMode(mode)
-             .trigger(availableNow=True).start())
+    with query_settings(stream.sparkSession):
+        query = (stream.writeStream.foreachBatch(batch_writer(outputs)(root))
+                 .option("checkpointLocation", checkpoint).outputMode(mode)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
