@@ -169,3 +169,12 @@ def test_handoff_reference_case(spark, scratch):
                                 TopicLocation(path=scratch + "/pickups"), scratch + "/job").collect()
     assert len(out) == 1 and out[0]["key"] == "75" and out[0]["VendorID"] == "1"
     assert out[0]["pickupTime"] == now
+
+
+def test_segmented_running_count_equals_stream_updates(spark, odd_dir):
+    from cabflow.operators.sequences import running_count
+    messages = read_table(spark, odd_dir, "ride_messages")
+    counted = rides.counted_rides(messages).select("msg_offset", "key")
+    batch = running_count(counted, "key", "msg_offset", "running_count", segment=50)
+    assert_same_rows(spark_rows(batch.select("msg_offset", "key", "running_count")),
+                     duckdb_rows(rides.RIDE_RUNNING_COUNT_UPDATES_SQL, odd_dir))
