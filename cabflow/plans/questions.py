@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import base_code, on_day, whole_minutes_between
 from cabflow.functions.timeparts import as_date
-from cabflow.operators.zones import join_zone
+from cabflow.operators.zones import BROADCAST_ROW_LIMIT, at_most, join_zone, zone_dimension
 from cabflow.sources.tables import read_table
 
 
@@ -65,15 +65,32 @@ def zone_name_of(zones: DataFrame, location_id: str) -> str | None:
     return None if row is None else row["Zone"]
 
 
+def zone_ids_named(zones: DataFrame, zone_name: str | None) -> list[int]:
+    """Integer ids of the lookup rows carrying the name (a bounded list: the
+    lookup is size-checked)."""
+    if not at_most(zones, BROADCAST_ROW_LIMIT):
+        raise ValueError("zone lookup exceeds the size allowed for an id list")
+    named = zone_dimension(zones).filter(F.col("Zone") == F.lit(zone_name))
+    return sorted(r["zone_key"] for r in named.select("zone_key").collect())
+
+
 def largest_tip(green: DataFrame, zones: DataFrame, zone_name: str | None) -> DataFrame:
-    """Drop-off zone and day of the largest tip on trips from the named zone."""
-    trips = join_zone(green, zones, "PULocationID", prefix="pu_", columns=("Zone",))
-    trips = join_zone(trips, zones, "DOLocationID", prefix="do_", columns=("Zone",))
-    trips = trips.filter(F.col("pu_Zone") == F.lit(zone_name))
-    groups = (trips.groupBy(F.col("pu_Zone").alias("pickup_zone"),
-                            F.col("do_Zone").alias("dropoff_zone"),
-                            F.to_date("lpep_pickup_datetime").alias("date_pickup"))
-              .agg(F.max("tip_amount").alias("tip")))
+    """Drop-off zone and day of the largest tip on trips from the named zone.
+
+    The name becomes a list of pickup ids that reaches the Parquet scan; trips
+    are reduced to the largest tip per (pickup id, drop-off id, day) before
+    the names are attached, and groups sharing names merge afterwards.
+    """
+    ids = zone_ids_named(zones, zone_name)
+    trips = green.filter(F.col("PULocationID").isin(ids))
+    per_pair = (trips.groupBy("PULocationID", "DOLocationID",
+                              F.to_date("lpep_pickup_datetime").alias("date_pickup"))
+                .agg(F.max("tip_amount").alias("tip")))
+    named = join_zone(per_pair, zones, "PULocationID", prefix="pu_", columns=("Zone",))
+    named = join_zone(named, zones, "DOLocationID", prefix="do_", columns=("Zone",))
+    groups = (named.groupBy(F.col("pu_Zone").alias("pickup_zone"), F.col("do_Zone").alias("dropoff_zone"),
+                            "date_pickup")
+              .agg(F.max("tip").alias("tip")))
     return (groups.orderBy(F.col("tip").desc_nulls_last(), F.col("date_pickup").asc(),
                            F.col("dropoff_zone").asc_nulls_last())
             .limit(1).select("tip", "pickup_zone", "dropoff_zone", "date_pickup"))

@@ -164,14 +164,19 @@ def revenue_with_zones(spark: SparkSession, base_dir: str,
 
 
 def borough_revenue(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Monthly trips and revenue per service and pickup borough."""
-    trips = join_zone(unify_services(green, yellow), zones, "PULocationID",
-                      columns=("Borough",))
-    return (trips.groupBy("service_type",
-                          month_start("pickup_datetime").alias("revenue_month"),
-                          F.col("Borough").alias("borough"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 exact_sum("total_amount").alias("total_amount")))
+    """Monthly trips and revenue per service and pickup borough.
+
+    Trips are first reduced to one row per service, month and zone (cent sums
+    are exact, so they add up again); only those rows meet the lookup.
+    """
+    per_zone = (unify_services(green, yellow)
+                .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"),
+                         "PULocationID")
+                .agg(F.count(F.lit(1)).alias("trips"), F.sum(as_cents("total_amount")).alias("cents")))
+    joined = join_zone(per_zone, zones, "PULocationID", columns=("Borough",))
+    return (joined.groupBy("service_type", "revenue_month", F.col("Borough").alias("borough"))
+            .agg(F.sum("trips").cast("bigint").alias("trips"),
+                 from_cents(F.sum("cents")).alias("total_amount")))
 
 
 def borough_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,17 +186,16 @@ def borough_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_flows(yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue between each named pickup and drop-off zone."""
-    trips = join_zone(yellow, zones, "PULocationID", prefix="pu_", columns=("Zone",))
-    trips = join_zone(trips, zones, "DOLocationID", prefix="do_", columns=("Zone",))
-    return (trips.groupBy(F.col("PULocationID").alias("pickup_zone_id"),
-                          F.col("DOLocationID").alias("dropoff_zone_id"))
-            .agg(F.first("pu_Zone").alias("pickup_zone"),
-                 F.first("do_Zone").alias("dropoff_zone"),
-                 F.count(F.lit(1)).alias("num_trips"),
-                 exact_sum("total_amount").alias("total_amount"))
-            .select("pickup_zone_id", "pickup_zone", "dropoff_zone_id",
-                    "dropoff_zone", "num_trips", "total_amount"))
+    """Trips and revenue between each named pickup and drop-off zone.  Trips
+    are reduced to one row per zone pair before meeting the lookup."""
+    pairs = (yellow.groupBy(F.col("PULocationID").alias("pickup_zone_id"),
+                            F.col("DOLocationID").alias("dropoff_zone_id"))
+             .agg(F.count(F.lit(1)).alias("num_trips"),
+                  exact_sum("total_amount").alias("total_amount")))
+    named = join_zone(pairs, zones, "pickup_zone_id", prefix="pu_", columns=("Zone",))
+    named = join_zone(named, zones, "dropoff_zone_id", prefix="do_", columns=("Zone",))
+    return named.select("pickup_zone_id", F.col("pu_Zone").alias("pickup_zone"), "dropoff_zone_id",
+                        F.col("do_Zone").alias("dropoff_zone"), "num_trips", "total_amount")
 
 
 def zone_pair_flows(spark: SparkSession, base_dir: str) -> DataFrame:
