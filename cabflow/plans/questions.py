@@ -181,16 +181,16 @@ def base_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SAME_DAY_TRIPS_SQL = """
-SELECT lpep_pickup_datetime::TIMESTAMP::DATE AS date_pickup,
-       lpep_dropoff_datetime::TIMESTAMP::DATE AS date_dropoff, count(*)::BIGINT AS num_trips
+SELECT timezone('UTC', lpep_pickup_datetime)::DATE AS date_pickup,
+       timezone('UTC', lpep_dropoff_datetime)::DATE AS date_dropoff, count(*)::BIGINT AS num_trips
 FROM green_trips
-WHERE lpep_pickup_datetime::TIMESTAMP::DATE = DATE '2019-01-15'
-  AND lpep_dropoff_datetime::TIMESTAMP::DATE = DATE '2019-01-15'
+WHERE timezone('UTC', lpep_pickup_datetime)::DATE = DATE '2019-01-15'
+  AND timezone('UTC', lpep_dropoff_datetime)::DATE = DATE '2019-01-15'
 GROUP BY 1, 2
 """
 
 LONGEST_TRIP_DAY_SQL = """
-SELECT lpep_pickup_datetime::TIMESTAMP::DATE AS pickup_date, max(trip_distance) AS trip_distance
+SELECT timezone('UTC', lpep_pickup_datetime)::DATE AS pickup_date, max(trip_distance) AS trip_distance
 FROM green_trips GROUP BY 1
 ORDER BY trip_distance DESC NULLS LAST, pickup_date ASC LIMIT 1
 """
@@ -198,13 +198,13 @@ ORDER BY trip_distance DESC NULLS LAST, pickup_date ASC LIMIT 1
 TRIPS_BY_PARTY_SIZE_SQL = """
 SELECT DATE '2019-01-01' AS date, passenger_count, count(*)::BIGINT AS num_trips
 FROM green_trips
-WHERE lpep_pickup_datetime::TIMESTAMP::DATE = DATE '2019-01-01' AND passenger_count BETWEEN 2 AND 3
+WHERE timezone('UTC', lpep_pickup_datetime)::DATE = DATE '2019-01-01' AND passenger_count BETWEEN 2 AND 3
 GROUP BY passenger_count
 """
 
 LARGEST_TIP_FROM_ZONE_SQL = """
 SELECT max(g.tip_amount) AS tip, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone,
-       g.lpep_pickup_datetime::TIMESTAMP::DATE AS date_pickup
+       timezone('UTC', g.lpep_pickup_datetime)::DATE AS date_pickup
 FROM green_trips g
 JOIN taxi_zones pz ON g.PULocationID = TRY_CAST(pz.LocationID AS INTEGER)
 JOIN taxi_zones dz ON g.DOLocationID = TRY_CAST(dz.LocationID AS INTEGER)
@@ -215,7 +215,7 @@ ORDER BY tip DESC NULLS LAST, date_pickup ASC, dropoff_zone ASC NULLS LAST LIMIT
 
 TRIPS_STARTED_ON_SQL = """
 SELECT count(*)::BIGINT AS num_trips FROM fhv_trips
-WHERE pickup_datetime::TIMESTAMP::DATE = DATE '2021-06-15'
+WHERE timezone('UTC', pickup_datetime)::DATE = DATE '2021-06-15'
 """
 
 LONGEST_DURATION_SQL = """
@@ -264,8 +264,8 @@ WITH n AS (
   FROM fhv_trips WHERE hvfhs_license_num = 'HV0013'),
 v AS (
   SELECT *, CASE WHEN regexp_full_match(rest, '[0-9]+') THEN TRY_CAST(rest AS BIGINT) END AS n FROM n)
-SELECT dispatching_base_num, pickup_datetime::TIMESTAMP::DATE AS pickup_date,
-       dropoff_datetime::TIMESTAMP::DATE AS dropoff_date, PULocationID, DOLocationID,
+SELECT dispatching_base_num, timezone('UTC', pickup_datetime)::DATE AS pickup_date,
+       timezone('UTC', dropoff_datetime)::DATE AS dropoff_date, PULocationID, DOLocationID,
        CASE WHEN n IS NULL THEN NULL
             ELSE (CASE WHEN n % 7 = 0 THEN 's/' WHEN n % 3 = 0 THEN 'a/' ELSE 'e/' END)
                  || printf('%03x', n)

@@ -225,12 +225,12 @@ def monthly_trips_all_services(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MONTHLY_REVENUE_SQL = """
 WITH trips AS (
-  SELECT PULocationID, lpep_pickup_datetime::TIMESTAMP AS pickup_datetime, 'green' AS service_type,
+  SELECT PULocationID, timezone('UTC', lpep_pickup_datetime) AS pickup_datetime, 'green' AS service_type,
          fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
          total_amount, congestion_surcharge, passenger_count, trip_distance
   FROM green_trips
   UNION ALL
-  SELECT PULocationID, tpep_pickup_datetime::TIMESTAMP, 'yellow',
+  SELECT PULocationID, timezone('UTC', tpep_pickup_datetime), 'yellow',
          fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
          total_amount, congestion_surcharge, passenger_count, trip_distance
   FROM yellow_trips)
@@ -257,29 +257,29 @@ GROUP BY 1
 """
 
 HOURLY_ZONE_REVENUE_SQL = """
-SELECT date_trunc('hour', lpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
        sum(total_amount::DECIMAL(20,2))::DOUBLE AS amount, count(*)::BIGINT AS number_records
-FROM green_trips WHERE lpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01 00:00:00'
+FROM green_trips WHERE timezone('UTC', lpep_pickup_datetime) >= TIMESTAMP '2020-01-01 00:00:00'
 GROUP BY 1, 2
 """
 
 KEYED_REVENUE_REDUCE_SQL = """
-SELECT date_trunc('hour', lpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
        sum(total_amount::DECIMAL(20,2))::DOUBLE AS revenue, count(*)::BIGINT AS count
-FROM green_trips WHERE lpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01 00:00:00'
+FROM green_trips WHERE timezone('UTC', lpep_pickup_datetime) >= TIMESTAMP '2020-01-01 00:00:00'
 GROUP BY 1, 2
 """
 
 REVENUE_SIDE_BY_SIDE_SQL = """
 WITH g AS (
-  SELECT date_trunc('hour', lpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+  SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
          sum(total_amount::DECIMAL(20,2))::DOUBLE AS amount, count(*)::BIGINT AS n
-  FROM green_trips WHERE lpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01'
+  FROM green_trips WHERE timezone('UTC', lpep_pickup_datetime) >= TIMESTAMP '2020-01-01'
   GROUP BY 1, 2),
 y AS (
-  SELECT date_trunc('hour', tpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+  SELECT date_trunc('hour', timezone('UTC', tpep_pickup_datetime)) AS hour, PULocationID AS zone,
          sum(total_amount::DECIMAL(20,2))::DOUBLE AS amount, count(*)::BIGINT AS n
-  FROM yellow_trips WHERE tpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01'
+  FROM yellow_trips WHERE timezone('UTC', tpep_pickup_datetime) >= TIMESTAMP '2020-01-01'
   GROUP BY 1, 2)
 SELECT coalesce(g.hour, y.hour) AS hour, coalesce(g.zone, y.zone) AS zone,
        g.amount AS green_amount, g.n AS green_number_records,
@@ -289,14 +289,14 @@ FROM g FULL OUTER JOIN y ON g.hour = y.hour AND g.zone = y.zone
 
 REVENUE_WITH_ZONES_SQL = """
 WITH g AS (
-  SELECT date_trunc('hour', lpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+  SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
          sum(total_amount::DECIMAL(20,2))::DOUBLE AS amount, count(*)::BIGINT AS n
-  FROM green_trips WHERE lpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01'
+  FROM green_trips WHERE timezone('UTC', lpep_pickup_datetime) >= TIMESTAMP '2020-01-01'
   GROUP BY 1, 2),
 y AS (
-  SELECT date_trunc('hour', tpep_pickup_datetime::TIMESTAMP) AS hour, PULocationID AS zone,
+  SELECT date_trunc('hour', timezone('UTC', tpep_pickup_datetime)) AS hour, PULocationID AS zone,
          sum(total_amount::DECIMAL(20,2))::DOUBLE AS amount, count(*)::BIGINT AS n
-  FROM yellow_trips WHERE tpep_pickup_datetime::TIMESTAMP >= TIMESTAMP '2020-01-01'
+  FROM yellow_trips WHERE timezone('UTC', tpep_pickup_datetime) >= TIMESTAMP '2020-01-01'
   GROUP BY 1, 2),
 s AS (
   SELECT coalesce(g.hour, y.hour) AS hour, coalesce(g.zone, y.zone) AS zone,
@@ -310,10 +310,10 @@ FROM s JOIN taxi_zones z ON s.zone = TRY_CAST(z.LocationID AS INTEGER)
 
 BOROUGH_MONTHLY_REVENUE_SQL = """
 WITH trips AS (
-  SELECT 'green' AS service_type, lpep_pickup_datetime::TIMESTAMP AS t, PULocationID, total_amount
+  SELECT 'green' AS service_type, timezone('UTC', lpep_pickup_datetime) AS t, PULocationID, total_amount
   FROM green_trips
   UNION ALL
-  SELECT 'yellow', tpep_pickup_datetime::TIMESTAMP, PULocationID, total_amount FROM yellow_trips)
+  SELECT 'yellow', timezone('UTC', tpep_pickup_datetime), PULocationID, total_amount FROM yellow_trips)
 SELECT service_type, date_trunc('month', t) AS revenue_month, z.Borough AS borough,
        count(*)::BIGINT AS trips, sum(total_amount::DECIMAL(20,2))::DOUBLE AS total_amount
 FROM trips JOIN taxi_zones z ON trips.PULocationID = TRY_CAST(z.LocationID AS INTEGER)
@@ -332,9 +332,9 @@ GROUP BY y.PULocationID, y.DOLocationID
 
 MONTHLY_TRIPS_ALL_SERVICES_SQL = """
 WITH trips AS (
-  SELECT 'green' AS service_type, lpep_pickup_datetime::TIMESTAMP AS t, PULocationID FROM green_trips
-  UNION ALL SELECT 'yellow', tpep_pickup_datetime::TIMESTAMP, PULocationID FROM yellow_trips
-  UNION ALL SELECT 'fhv', pickup_datetime::TIMESTAMP, PULocationID FROM fhv_trips)
+  SELECT 'green' AS service_type, timezone('UTC', lpep_pickup_datetime) AS t, PULocationID FROM green_trips
+  UNION ALL SELECT 'yellow', timezone('UTC', tpep_pickup_datetime), PULocationID FROM yellow_trips
+  UNION ALL SELECT 'fhv', timezone('UTC', pickup_datetime), PULocationID FROM fhv_trips)
 SELECT service_type, date_trunc('month', t) AS pickup_month, PULocationID AS zone,
        count(*)::BIGINT AS num_trips
 FROM trips GROUP BY 1, 2, 3

@@ -165,8 +165,8 @@ def etl_lake_to_warehouse(spark: SparkSession, base_dir: str, service: str = "ye
 ETL_LAKE_TO_WAREHOUSE_SQL = """
 WITH m AS (SELECT unnest([6, 7]) AS month),
 t AS (
-  SELECT month(tpep_pickup_datetime::TIMESTAMP) AS month, passenger_count FROM yellow_trips
-  WHERE year(tpep_pickup_datetime::TIMESTAMP) = 2021 AND month(tpep_pickup_datetime::TIMESTAMP) IN (6, 7))
+  SELECT month(timezone('UTC', tpep_pickup_datetime)) AS month, passenger_count FROM yellow_trips
+  WHERE year(timezone('UTC', tpep_pickup_datetime)) = 2021 AND month(timezone('UTC', tpep_pickup_datetime)) IN (6, 7))
 SELECT 'yellow' AS service, 2021 AS year, m.month,
        count(t.month)::BIGINT AS rows_read,
        count_if(t.month IS NOT NULL AND t.passenger_count IS NULL)::BIGINT AS null_passengers,

@@ -279,7 +279,7 @@ _RIDE_FIELDS = [("VendorID", "string"), ("tpep_pickup_datetime", "timestamp"),
 _IS_OBJECT = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
 
 RIDE_TOPIC_DECODE_SQL = (
-    "SELECT msg_offset, key, record_time::TIMESTAMP AS record_time, "
+    "SELECT msg_offset, key, timezone('UTC', record_time) AS record_time, "
     + ", ".join(_duck_field(n, t) for n, t in _RIDE_FIELDS)
     + f" FROM ride_messages WHERE {_IS_OBJECT}")
 
