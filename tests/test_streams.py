@@ -178,3 +178,47 @@ def test_segmented_running_count_equals_stream_updates(spark, odd_dir):
     batch = running_count(counted, "key", "msg_offset", "running_count", segment=50)
     assert_same_rows(spark_rows(batch.select("msg_offset", "key", "running_count")),
                      duckdb_rows(rides.RIDE_RUNNING_COUNT_UPDATES_SQL, odd_dir))
+
+
+def test_handoff_restart_neither_loses_nor_repeats(spark, medium_dir, scratch):
+    ride_path, pickup_path = os.path.join(scratch, "rides"), os.path.join(scratch, "pickups")
+    all_rides = read_table(spark, medium_dir, "ride_messages")
+    all_pickups = read_table(spark, medium_dir, "pickup_messages")
+    r_mid = all_rides.agg({"msg_offset": "max"}).first()[0] // 2
+    p_mid = all_pickups.agg({"msg_offset": "max"}).first()[0] // 2
+    all_rides.filter(f"msg_offset <= {r_mid}").write.mode("append").parquet(ride_path)
+    all_pickups.filter(f"msg_offset <= {p_mid}").write.mode("append").parquet(pickup_path)
+    rides_at, pickups_at = TopicLocation(path=ride_path), TopicLocation(path=pickup_path)
+    root = os.path.join(scratch, "job")
+    first = {(r["ride_offset"], r["pickup_offset"]) for r in
+             rides.vendor_handoffs(spark, rides_at, pickups_at, root).collect()}
+    all_rides.filter(f"msg_offset > {r_mid}").write.mode("append").parquet(ride_path)
+    all_pickups.filter(f"msg_offset > {p_mid}").write.mode("append").parquet(pickup_path)
+    out = rides.vendor_handoffs(spark, rides_at, pickups_at, root).collect()
+    got = [(r["ride_offset"], r["pickup_offset"]) for r in out]
+    assert len(got) == len(set(got)) and first <= set(got)
+    bounds = pair_bounds(medium_dir, True)
+    assert set(got) <= set(bounds)
+    # Pairs within the first half, both on time, were all found by the first run.
+    early = {k for k, ok in bounds.items() if ok and k[0] <= r_mid and k[1] <= p_mid}
+    assert early <= first
+
+
+@pytest.mark.parametrize("which", ["odd_dir"])
+def test_window_count_bounds_odd(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {(r["key"], r["window_start"]): r["count"] for r in rides.ride_window_count(spark, base).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = con.execute(f"""
+      WITH m AS ({on_time_sql('ride_messages', "5 SECOND").format(base=base)})
+      SELECT key, to_timestamp(floor(epoch(record_time) / 10) * 10)::TIMESTAMP AS ws,
+             count(*) AS n_all, count_if(on_time) AS n_on_time
+      FROM m WHERE key IS NOT NULL AND coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
+      GROUP BY 1, 2""").fetchall()
+    bounds = {(k, ws): (lo, hi) for k, ws, hi, lo in rows}
+    assert set(got) <= set(bounds)
+    for key, (lo, hi) in bounds.items():
+        assert (key in got) or lo == 0
+        if key in got:
+            assert lo <= got[key] <= hi
