@@ -40,13 +40,19 @@ def _stream_glob(path: str) -> str:
 
 
 def read_messages(spark: SparkSession, where: TopicLocation, streaming: bool = True,
-                  starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
+                  starting: str = "earliest", max_files_per_trigger: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic's messages with the envelope columns
-    (msg_offset, msg_partition, record_time, key, value)."""
+    (msg_offset, msg_partition, record_time, key, value).  The trigger limits
+    bound how much one micro-batch reads (and so how many messages of a hot
+    key one task sees at once)."""
     if where.fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
-        raw = (reader.format("kafka").option("subscribe", where.topic)
-               .option("startingOffsets", starting).options(**where.options).load())
+        reader = (reader.format("kafka").option("subscribe", where.topic)
+                  .option("startingOffsets", starting))
+        if streaming and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        raw = reader.options(**where.options).load()
         return raw.select(F.col("offset").alias("msg_offset"),
                           F.col("partition").alias("msg_partition"),
                           F.col("timestamp").alias("record_time"),

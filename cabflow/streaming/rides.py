@@ -119,10 +119,16 @@ def _count_each_message(key, batches, state):
                         "key": key[0], "running_count": counts})
 
 
-def running_count_updates(spark: SparkSession, where: TopicLocation, root: str) -> DataFrame:
+def running_count_updates(spark: SparkSession, where: TopicLocation, root: str,
+                          max_files_per_trigger: int | None = None,
+                          max_offsets_per_trigger: int | None = 5_000_000) -> DataFrame:
     """One emitted count per counted message: the number of counted messages
-    with its key up to and including it.  Per-key state is one number."""
-    rides = counted_rides(read_messages(spark, where)).select("msg_offset", "key")
+    with its key up to and including it.  Per-key state is one number; a
+    key's messages of one micro-batch are ordered by offset in one task, so
+    the trigger limits bound that task's input."""
+    rides = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger,
+                                        max_offsets_per_trigger=max_offsets_per_trigger)
+                          ).select("msg_offset", "key")
     updates = rides.groupBy("key").applyInPandasWithState(
         _count_each_message, "msg_offset long, key string, running_count long", "count long",
         "append", GroupStateTimeout.NoTimeout)
