@@ -8,6 +8,7 @@ overwrite, so a rerun replaces the same partitions with the same rows.
 from __future__ import annotations
 
 import itertools
+from functools import partial
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.codes import dataset_name
 from cabflow.functions.cells import parse_time
-from cabflow.schemas import FILE_DDL, FHV_FILE_DDL, FHV_LEGACY_NAMES, SERVICES, TIME_COLUMNS
+from cabflow.schemas import FILE_DDL, FHV_FILE_DDL, SERVICES, TIME_COLUMNS
 from cabflow.session import fresh_path
 from cabflow.sources.csv_lines import (bind_by_name, header_table, layout, legacy_renames,
                                        select_files, split_lines)
-from cabflow.sources.lake import (overwrite_partitions, read_months, rejected_path,
+from cabflow.sources.lake import (overwrite_partitions, read_if_present, read_months, rejected_path,
                                   service_path, with_retries)
 from cabflow.sources.tables import read_table
 
@@ -46,10 +47,10 @@ def check_services(services) -> list[str]:
     return services
 
 
-def file_months(lines: DataFrame) -> DataFrame:
+def file_months(lines: DataFrame, services=None, years=None, months=None) -> DataFrame:
     """(service, year, month) of every file present; one row per month."""
-    return select_files(lines.filter(F.col("line_no") == 1)).select(
-        "service", "year", "month").distinct()
+    headers = lines.filter(F.col("line_no") == 1)
+    return select_files(headers, services, years, months).select("service", "year", "month").distinct()
 
 
 def missing_months(lines: DataFrame, services, years, months) -> list[tuple]:
@@ -82,8 +83,7 @@ def backfill(lines: DataFrame, lake: str, services=None, years=None, months=None
         rejected = split.filter(~F.col("well_formed")).select("file_name", "line_no", "line", "year", "month")
         overwrite_partitions(loaded, service_path(lake, service))
         overwrite_partitions(rejected, rejected_path(lake, service))
-        present = file_months(select_files(lines, [service], years, months).drop(
-            "service", "year", "month"))
+        present = file_months(lines, [service], years, months)
         rows = _partition_counts(spark, service_path(lake, service), "rows_loaded", years, months)
         bad = _partition_counts(spark, rejected_path(lake, service), "lines_rejected", years, months)
         report = (present.join(rows, ["year", "month"], "left").join(bad, ["year", "month"], "left")
@@ -98,9 +98,9 @@ def backfill(lines: DataFrame, lake: str, services=None, years=None, months=None
 
 
 def _partition_counts(spark: SparkSession, path: str, name: str, years, months) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """Rows per (year, month) partition written under ``path``."""
+    df = read_if_present(spark, path)
+    if df is None:
         return spark.createDataFrame([], f"year int, month int, {name} bigint")
     if years is not None:
         df = df.filter(F.col("year").isin([int(y) for y in years]))
@@ -179,16 +179,17 @@ def land_months(lines: DataFrame, bucket: str, services=("yellow",), years=(2021
             *[(parse_time(F.col(n)) if n in (pickup, dropoff) else F.col(n)).alias(n)
               for n, _ in layout(FILE_DDL[service])])))
     for service, frame in frames:
-        path = f"{bucket.rstrip('/')}/{service}"
-        with_retries(lambda: overwrite_partitions(frame, path, partition_cols=("dataset",)))
+        with_retries(partial(overwrite_partitions, frame, f"{bucket.rstrip('/')}/{service}",
+                             partition_cols=("dataset",)))
+    named = wanted.withColumn("dataset", dataset_name(F.col("service"), F.col("year"), F.col("month")))
+    names = [r["dataset"] for r in named.select("dataset").collect()]
     counts = []
     for service, _ in frames:
-        try:
-            landed = spark.read.parquet(f"{bucket.rstrip('/')}/{service}")
-            counts.append(landed.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows_landed")))
-        except Exception:
-            continue
-    named = wanted.withColumn("dataset", dataset_name(F.col("service"), F.col("year"), F.col("month")))
+        landed = read_if_present(spark, f"{bucket.rstrip('/')}/{service}")
+        if landed is not None:
+            # Only the requested datasets' partitions are listed and counted.
+            counts.append(landed.filter(F.col("dataset").isin(names))
+                          .groupBy("dataset").agg(F.count(F.lit(1)).alias("rows_landed")))
     present = file_months(lines).withColumn("status", F.lit("loaded"))
     report = named.join(present, ["service", "year", "month"], "left")
     if counts:

@@ -9,7 +9,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.timeparts import month_start
 from cabflow.operators.trips import drop_null_passengers
 from cabflow.schemas import TIME_COLUMNS
 from cabflow.session import fresh_path

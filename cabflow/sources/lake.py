@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,16 @@ def read_months(spark: SparkSession, lake: str, service: str, years=None, months
     return df
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if "PATH_NOT_FOUND" in str(failure) or "UNABLE_TO_INFER_SCHEMA" in str(failure):
+            return None
+        raise
+
+
 def with_retries(action, attempts: int = 3, wait_seconds: float = 1.0):
     """Run ``action`` up to ``attempts`` times; re-raise the last failure."""
     for attempt in range(1, attempts + 1):
