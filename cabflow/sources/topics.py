@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.schemas import MESSAGE_DDL, struct_of
+from cabflow.sources.lake import read_if_present
 
 MESSAGE_SCHEMA = struct_of(MESSAGE_DDL)
 
@@ -90,10 +91,8 @@ def publish(messages: DataFrame, where: TopicLocation) -> None:
          .options(**where.options).save())
         return
     spark = messages.sparkSession
-    try:
-        start = spark.read.schema(MESSAGE_SCHEMA).parquet(where.path).agg(F.max("msg_offset")).first()[0]
-    except Exception:
-        start = None
+    existing = read_if_present(spark, where.path)
+    start = None if existing is None else existing.agg(F.max("msg_offset")).first()[0]
     base = -1 if start is None else start
     numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(base + 1))
     numbered.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(where.path)

@@ -14,6 +14,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from cabflow.schemas import struct_of
+from cabflow.sources.lake import read_if_present
+
 # Jobs stop once the available data is processed.  A trailing micro-batch
 # without data would only advance the watermark and evict state, which the
 # next run does anyway, so it is skipped.
@@ -72,12 +75,9 @@ def run_batches(stream: DataFrame, root: str, checkpoint: str,
 def read_output(spark, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
     """Rows written under ``path`` (empty with the schema when nothing was
     written yet), restricted to ``columns``."""
-    from pyspark.sql.types import StructType
-    struct = StructType.fromDDL(schema)
-    try:
-        df = spark.read.schema(struct).parquet(path)
-    except Exception as failure:
-        if "PATH_NOT_FOUND" not in str(failure) and "does not exist" not in str(failure):
-            raise
+    struct = struct_of(schema)
+    if read_if_present(spark, path) is None:
         df = spark.createDataFrame([], struct)
+    else:
+        df = spark.read.schema(struct).parquet(path)
     return df.select(*(columns or [f.name for f in struct.fields]))
