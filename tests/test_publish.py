@@ -35,6 +35,7 @@ def test_matches_reference(spark, request, which, job, sql):
 
 
 def test_avro_rows_round_trip():
+    # Made-up records: text with a non-ASCII letter, large and negative numbers, nulls.
     fields = [("a", "string", True), ("b", "int", True), ("c", "double", True), ("d", "long", False)]
     for row in [("1", 2, 3.5, None), ("ü", -70000, -0.0, 1 << 40), ("", 0, 1e300, -1)]:
         assert tuple(decode_row(encode_row(row, fields), fields).values()) == row

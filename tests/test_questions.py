@@ -45,6 +45,7 @@ def test_matches_reference(spark, request, which, job, sql):
 
 
 def test_passenger_rules_keep_the_right_rows(spark):
+    # Made-up passenger counts: zero, unknown and one.
     df = spark.createDataFrame([(0,), (None,), (1,)], "passenger_count int")
     assert sorted(r[0] is None and -1 or r[0] for r in drop_zero_passengers(df).collect()) == [-1, 1]
     assert sorted(r[0] for r in drop_null_passengers(df).collect()) == [0, 1]
@@ -58,6 +59,7 @@ def test_audit_single_pass_equals_staged(spark, odd_dir):
 
 
 def test_reward_examples(spark):
+    # Made-up people covering each side of every comparison, and missing values.
     people = spark.createDataFrame(
         [(1, 91, 1, 0.1), (2, 90, 6, 0.5), (3, 20, 6, 0.51), (4, 20, 5, 0.9), (5, None, 6, 0.9),
          (6, None, None, None)],
@@ -67,6 +69,7 @@ def test_reward_examples(spark):
     assert got == {1: "fav", 2: "hated", 3: "fav", 4: "hated", 5: "fav", 6: "hated"}
 
 
+# Made-up base numbers: well-formed ones, letters, lower case with a space, too short.
 BASES = [("B02884", "s/b44"), ("B02682", "a/a7a"), ("B02510", "e/9ce"), ("B00021", "s/015"),
          ("B04097", "e/1001"), ("Bxyz", None), (None, None), ("b02884 ", "s/b44"), ("B", None)]
 
@@ -87,6 +90,7 @@ def test_user_function_agrees_with_native_code(spark, odd_dir):
 
 
 def test_minutes_truncate_toward_zero(spark):
+    # Made-up times: 20 s across a minute boundary, and a negative span.
     df = spark.createDataFrame(
         [(dt.datetime(2020, 1, 1, 0, 0, 50), dt.datetime(2020, 1, 1, 0, 1, 10)),
          (dt.datetime(2020, 1, 1, 0, 10, 59), dt.datetime(2020, 1, 1, 0, 0, 0))], "a timestamp, b timestamp")

@@ -64,6 +64,7 @@ def test_decode_quarantines_and_resumes(spark, scratch):
 
 def test_running_count_reference_cases(spark, scratch):
     def run(keys, name):
+        # Made-up ride messages with the given keys, one second apart.
         topic = os.path.join(scratch, name)
         spark.createDataFrame(
             [(i, 0, dt.datetime(2022, 1, 1, 0, 0, i), k, '{"VendorID":"1"}') for i, k in enumerate(keys)],
@@ -79,6 +80,7 @@ def test_running_count_reference_cases(spark, scratch):
 def test_running_count_restart_gives_same_final_counts(spark, scratch):
     topic = os.path.join(scratch, "topic")
     schema = "msg_offset long, msg_partition int, record_time timestamp, key string, value string"
+    # Made-up messages: nine rides over three keys, published in two parts.
     rows = [(i, 0, dt.datetime(2022, 1, 1, 0, 0, i), str(i % 3), "{}") for i in range(9)]
     spark.createDataFrame(rows[:5], schema).write.mode("append").parquet(topic)
     where = TopicLocation(path=topic)
@@ -158,6 +160,7 @@ def test_handoffs_within_bounds(spark, request, which):
 
 
 def test_handoff_reference_case(spark, scratch):
+    # Made-up ride ending in zone 75 now, and a pickup there at the same time.
     now = dt.datetime(2024, 5, 1, 12, 0, 0)
     schema = "msg_offset long, msg_partition int, record_time timestamp, key string, value string"
     ride = ('{"VendorID":"1","tpep_pickup_datetime":"2024-05-01T11:30:00",'
