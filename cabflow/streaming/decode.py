@@ -8,7 +8,7 @@ without spoiling the rest of the record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.schemas import struct_of
@@ -59,10 +59,28 @@ _NAMES = {"StringType": "string", "IntegerType": "int", "LongType": "bigint",
           "DoubleType": "double", "TimestampType": "timestamp"}
 
 
-def decode_fields(variant: Column, ddl: str) -> list[Column]:
-    """Every field of the DDL layout, strictly typed."""
-    return [typed_field(variant, f.name, _NAMES[type(f.dataType).__name__]).alias(f.name)
-            for f in struct_of(ddl).fields]
+JSON_READ_OPTIONS = {"timestampFormat": ISO_TIME_PARSE, "allowNonNumericNumbers": "false"}
+
+
+def decode_json(df: DataFrame, value: str, payload: str, ddl: str, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns plus every field of the layout, strictly typed.
+
+    ``from_json`` reads all fields in one pass (numbers of the wrong kind
+    already come out null); it would however turn a number into text for a
+    text field and read a number as epoch seconds for a time, so those fields
+    are kept only when the JSON value (in the ``payload`` variant) is text.
+    """
+    fields = struct_of(ddl).fields
+    parsed_struct = F.from_json(F.col(value), struct_of(ddl), JSON_READ_OPTIONS)
+    staged = df.select(*keep, F.col(payload).alias("_payload"), parsed_struct.alias("_fields"))
+    out = []
+    for f in fields:
+        kind = _NAMES[type(f.dataType).__name__]
+        got = F.col(f"_fields.{f.name}")
+        if kind in ("string", "timestamp"):
+            got = F.when(json_kind(F.col("_payload"), f.name) == "STRING", got)
+        out.append(got.alias(f.name))
+    return staged.select(*keep, *out)
 
 
 def encode_json(*cols: Column | str) -> Column:

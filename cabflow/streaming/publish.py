@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.avro_records import avro_available, from_avro_binary, to_avro_binary
+from cabflow.operators.partitions import spread_over_cores
 from cabflow.plans.ingest import data_lines, first_file
 from cabflow.schemas import PICKUP_MESSAGE_DDL, RIDE_MESSAGE_DDL, YELLOW_DDL, column_names
 from cabflow.session import fresh_path
@@ -21,7 +22,7 @@ from cabflow.sources.csv_lines import cell_at, strict_reason, typed_by_position
 from cabflow.sources.tables import read_table
 from cabflow.sources.topics import (TopicLocation, envelope, publish, publish_bytes, read_bytes,
                                     read_messages)
-from cabflow.streaming.decode import decode_fields, encode_json, parsed
+from cabflow.streaming.decode import decode_json, encode_json, parsed
 
 RIDE_FIELDS = column_names(RIDE_MESSAGE_DDL)
 
@@ -35,14 +36,13 @@ def ride_value(trips: DataFrame) -> Column:
 
 def decoded(messages: DataFrame, ddl: str, *extra: str) -> DataFrame:
     """Messages read back from a topic with their JSON value decoded."""
-    v = parsed("value")
-    return messages.select(*extra, *decode_fields(v, ddl))
+    return decode_json(messages.withColumn("payload", parsed("value")), "value", "payload", ddl, list(extra))
 
 
 def publish_rides(yellow: DataFrame, where: TopicLocation) -> None:
     """One message per trip with a drop-off zone, keyed by it; the record time
     is the trip's drop-off."""
-    rides = yellow.filter(F.col("DOLocationID").isNotNull())
+    rides = spread_over_cores(yellow).filter(F.col("DOLocationID").isNotNull())
     publish(rides.select(*envelope(F.col("DOLocationID").cast("string"), ride_value(rides),
                                    F.col("tpep_dropoff_datetime"))), where)
 
@@ -58,7 +58,7 @@ def publish_pickups(yellow: DataFrame, where: TopicLocation) -> None:
     pickup."""
     value = encode_json(F.col("PULocationID").cast("bigint").alias("PULocationID"),
                         "tpep_pickup_datetime")
-    publish(yellow.select(*envelope(F.col("PULocationID").cast("string"), value,
+    publish(spread_over_cores(yellow).select(*envelope(F.col("PULocationID").cast("string"), value,
                                     F.col("tpep_pickup_datetime"))), where)
 
 
@@ -71,8 +71,8 @@ def pickups_to_topic(spark: SparkSession, base_dir: str, topic: str | None = Non
 def json_round_trip(yellow: DataFrame) -> DataFrame:
     """Each row encoded as a JSON object and decoded back with the yellow
     layout."""
-    text = yellow.select(encode_json(*yellow.columns).alias("value"))
-    return text.select(*decode_fields(parsed("value"), YELLOW_DDL))
+    text = spread_over_cores(yellow).select(encode_json(*yellow.columns).alias("value"))
+    return decode_json(text.withColumn("payload", parsed("value")), "value", "payload", YELLOW_DDL, [])
 
 
 def json_ride_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cabflow.schemas import RIDE_MESSAGE_DDL
 from cabflow.session import fresh_path
 from cabflow.sources.tables import table_path
 from cabflow.sources.topics import TopicLocation, read_messages
-from cabflow.streaming.decode import decode_fields, encode_json, is_object, parsed, typed_field
+from cabflow.streaming.decode import decode_json, encode_json, is_object, parsed, typed_field
 from cabflow.streaming.runner import read_output, run_batches, run_to_files
 
 
@@ -68,8 +68,9 @@ def decode_rides(messages: DataFrame) -> DataFrame:
     ok = is_object(F.col("payload"))
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(~ok, F.lit("not a complete JSON object")))
-    return rides.select(*RIDE_DECODED_COLUMNS, "value", ok.alias("decodable"), reason.alias("reason"),
-                        *decode_fields(F.col("payload"), RIDE_MESSAGE_DDL))
+    flagged = rides.withColumns({"decodable": ok, "reason": reason})
+    return decode_json(flagged, "value", "payload", RIDE_MESSAGE_DDL,
+                       [*RIDE_DECODED_COLUMNS, "value", "decodable", "reason"])
 
 
 def decode_ride_topic(spark: SparkSession, where: TopicLocation, root: str,
