@@ -69,44 +69,49 @@ def backfill(lines: DataFrame, lake: str, services=None, years=None, months=None
     """Load monthly files into the lake, partitioned by the file's period.
 
     Rows whose pickup lies outside the file's month stay in the file's
-    partition.  Rejected lines (wrong field count, empty lines) are kept with
-    their file name and line number under ``_rejected``.
+    partition.  Rejected lines (wrong field count, empty lines) of all
+    services are kept in one pass, with file name and line number, under
+    ``_rejected``.  Each service's typed rows take one pass of their own.
     """
     services = check_services(services if services is not None else SERVICES)
     missing = (missing_months(lines, services, years, months)
                if years is not None and months is not None else [])
     spark = lines.sparkSession
+    chosen = select_files(lines, services, years, months)
+    rejected = (split_lines(chosen, headers=header_table(chosen)).filter(~F.col("well_formed"))
+                .select("file_name", "line_no", "line", "service", "year", "month"))
+    overwrite_partitions(rejected, rejected_path(lake), partition_cols=("service", "year", "month"))
+    bad = _partition_counts(spark, rejected_path(lake), "lines_rejected", years, months,
+                            by=("service", "year", "month"))
     reports = []
     for service in services:
         split = parse_service(lines, service, years, months)
         loaded = bind_by_name(split.filter("well_formed"), FILE_DDL[service], keep=("year", "month"))
-        rejected = split.filter(~F.col("well_formed")).select("file_name", "line_no", "line", "year", "month")
         overwrite_partitions(loaded, service_path(lake, service))
-        overwrite_partitions(rejected, rejected_path(lake, service))
-        present = file_months(lines, [service], years, months)
         rows = _partition_counts(spark, service_path(lake, service), "rows_loaded", years, months)
-        bad = _partition_counts(spark, rejected_path(lake, service), "lines_rejected", years, months)
-        report = (present.join(rows, ["year", "month"], "left").join(bad, ["year", "month"], "left")
-                  .select("service", "year", "month",
-                          F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                          F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected")))
-        reports.append(report)
+        reports.append(file_months(lines, [service], years, months).join(rows, ["year", "month"], "left"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return LoadResult(out, missing)
+    report = out.join(bad, ["service", "year", "month"], "left").select(
+        "service", "year", "month",
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected"))
+    return LoadResult(report, missing)
 
 
-def _partition_counts(spark: SparkSession, path: str, name: str, years, months) -> DataFrame:
-    """Rows per (year, month) partition written under ``path``."""
+def _partition_counts(spark: SparkSession, path: str, name: str, years, months,
+                      by: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Rows per partition written under ``path``."""
     df = read_if_present(spark, path)
     if df is None:
-        return spark.createDataFrame([], f"year int, month int, {name} bigint")
+        types = {"service": "string", "year": "int", "month": "int"}
+        return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in by) + f", {name} bigint")
     if years is not None:
         df = df.filter(F.col("year").isin([int(y) for y in years]))
     if months is not None:
         df = df.filter(F.col("month").isin([int(m) for m in months]))
-    return df.groupBy("year", "month").agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
 
 def etl_csv_to_lake(spark: SparkSession, base_dir: str, lake: str | None = None,

@@ -20,8 +20,9 @@ def service_path(lake: str, service: str) -> str:
     return f"{lake.rstrip('/')}/service={service}"
 
 
-def rejected_path(lake: str, service: str) -> str:
-    return f"{lake.rstrip('/')}/_rejected/service={service}"
+def rejected_path(lake: str) -> str:
+    """Rejected lines of every service, partitioned by service, year, month."""
+    return f"{lake.rstrip('/')}/_rejected"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols=("year", "month"),
