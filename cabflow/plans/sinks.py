@@ -54,18 +54,25 @@ def parquet_sink_repartitioned(spark: SparkSession, base_dir: str, n: int = 24,
 
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Row count of every Parquet data file of a folder, from file metadata
-    (no column data is read); files without rows give 0."""
-    df = spark.read.parquet(path)
+    (no column data is read); files without rows give 0.
+
+    Counts come from the Parquet reader's per-file metadata column; the file
+    list comes from the binary-file source selecting only paths (file
+    contents are not read), so neither passes through the driver.
+    """
     root = re.escape(path.rstrip("/").split("/")[-1])
-    relative = F.regexp_extract(F.col("file"), f"/{root}/(.*)$", 1)
-    counted = (df.select(F.col("_metadata.file_path").alias("file"))
-               .groupBy("file").agg(F.count(F.lit(1)).alias("rows")))
-    # The file list is metadata with one entry per file.
-    files = spark.createDataFrame([(f,) for f in df.inputFiles()], "file string")
-    every = files.withColumn("name", relative).join(
-        counted.withColumn("name", relative).drop("file"), "name", "left")
-    return every.select(F.col("name").alias("file"),
-                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+    def relative(c: str) -> "F.Column":
+        return F.regexp_extract(F.col(c), f"/{root}/(.*)$", 1)
+
+    counted = (spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file"))
+               .groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+               .select(relative("file").alias("name"), "rows"))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(path)
+             .select(relative("path").alias("name")))
+    return files.join(counted, "name", "left").select(
+        F.col("name").alias("file"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def parquet_row_counts(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
