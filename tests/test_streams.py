@@ -225,3 +225,28 @@ def test_window_count_bounds_odd(spark, request, which):
         assert (key in got) or lo == 0
         if key in got:
             assert lo <= got[key] <= hi
+
+
+def test_window_count_restart_stays_within_bounds(spark, medium_dir, scratch):
+    topic = os.path.join(scratch, "rides")
+    messages = read_table(spark, medium_dir, "ride_messages")
+    mid = messages.agg({"msg_offset": "max"}).first()[0] // 2
+    messages.filter(f"msg_offset <= {mid}").write.mode("append").parquet(topic)
+    where, root = TopicLocation(path=topic), os.path.join(scratch, "job")
+    rides.window_counts(spark, where, root)
+    messages.filter(f"msg_offset > {mid}").write.mode("append").parquet(topic)
+    got = {(r["key"], r["window_start"]): r["count"] for r in rides.window_counts(spark, where, root).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = con.execute(f"""
+      WITH m AS ({on_time_sql('ride_messages', "5 SECOND").format(base=medium_dir)})
+      SELECT key, to_timestamp(floor(epoch(record_time) / 10) * 10)::TIMESTAMP AS ws,
+             count(*) AS n_all, count_if(on_time) AS n_on_time
+      FROM m WHERE key IS NOT NULL AND coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
+      GROUP BY 1, 2""").fetchall()
+    bounds = {(k, ws): (lo, hi) for k, ws, hi, lo in rows}
+    assert set(got) <= set(bounds)
+    for key, (lo, hi) in bounds.items():
+        assert (key in got) or lo == 0
+        if key in got:
+            assert lo <= got[key] <= hi
