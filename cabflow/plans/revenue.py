@@ -66,22 +66,47 @@ def trips_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_monthly_revenue(spark: SparkSession, green_path: str, yellow_path: str,
-                          output: str, warehouse_table: str | None = None) -> dict:
+                          output: str | None = None, warehouse_table: str | None = None,
+                          warehouse_location: str | None = None) -> dict:
     """Job entry point: report the trips of each service, then write the report
     as one Parquet file (overwriting) or append it to a warehouse table."""
+    if (output is None) == (warehouse_table is None):
+        raise ValueError("give exactly one of an output location or a warehouse table")
     green = spark.read.parquet(green_path)
     yellow = spark.read.parquet(yellow_path)
     counts = {r["service_type"]: r["num_trips"]
               for r in service_trip_counts(green, yellow).collect()}
     report = monthly_revenue(green, yellow)
     if warehouse_table:
-        report.write.mode("append").saveAsTable(warehouse_table)
+        writer = report.write.mode("append")
+        if warehouse_location:
+            writer = writer.option("path", warehouse_location)
+        writer.saveAsTable(warehouse_table)
     else:
-        # The report is small (zones x months x services): one file is cheap.
+        # The report is small (zones x months x services): one file is cheap,
+        # and the aggregation before it still runs in parallel.
         report.repartition(1).write.mode("overwrite").parquet(output)
     return counts
 
 
+def main(argv: list[str] | None = None) -> None:
+    """python -m cabflow.plans.revenue GREEN YELLOW (--output PATH | --table NAME)"""
+    import argparse
+
+    from cabflow.session import build_session
+    parser = argparse.ArgumentParser(description="Monthly revenue report of green and yellow cabs")
+    parser.add_argument("green")
+    parser.add_argument("yellow")
+    parser.add_argument("--output")
+    parser.add_argument("--table")
+    parser.add_argument("--location", help="warehouse table location")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="monthly revenue")
+    counts = write_monthly_revenue(spark, args.green, args.yellow, args.output, args.table, args.location)
+    for service, trips in sorted(counts.items()):
+        print(f"{service}: {trips} trips")
+
+
 def hourly_revenue(trips: DataFrame, pickup_col: str,
                    since: str | dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Revenue and trip count by pickup hour and zone, pickups at or after since."""
@@ -339,3 +364,7 @@ SELECT service_type, date_trunc('month', t) AS pickup_month, PULocationID AS zon
        count(*)::BIGINT AS num_trips
 FROM trips GROUP BY 1, 2, 3
 """
+
+
+if __name__ == "__main__":
+    main()

@@ -61,3 +61,18 @@ def test_revenue_scan_prunes_columns_and_pushes_filter(spark, small_dir):
     plan = revenue.hourly_zone_revenue(spark, small_dir, "green")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), GreaterThanOrEqual(lpep_pickup_datetime" in plan
     assert "ReadSchema: struct<lpep_pickup_datetime:timestamp,PULocationID:int,total_amount:double>" in plan
+
+
+def test_revenue_job_writes_one_file_and_counts(spark, odd_dir, scratch):
+    import os
+    green, yellow = f"{odd_dir}/green_trips.parquet", f"{odd_dir}/yellow_trips.parquet"
+    out = os.path.join(scratch, "report")
+    counts = revenue.write_monthly_revenue(spark, green, yellow, out)
+    assert counts == {"green": spark.read.parquet(green).count(), "yellow": spark.read.parquet(yellow).count()}
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
+    expected = revenue.monthly_revenue_report(spark, odd_dir)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+    loc = os.path.join(scratch, "warehouse")
+    revenue.write_monthly_revenue(spark, green, yellow, warehouse_table="revenue_test", warehouse_location=loc)
+    revenue.write_monthly_revenue(spark, green, yellow, warehouse_table="revenue_test", warehouse_location=loc)
+    assert spark.table("revenue_test").count() == 2 * expected.count()
