@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.trips import drop_null_passengers
@@ -143,19 +143,26 @@ def months_to_warehouse(trips: DataFrame, service: str, year: int, months, table
     pickup = TIME_COLUMNS[service][0]
     months = [int(m) for m in months]
     chosen = trips.filter(in_months(pickup, year, months))
-    drop_null_passengers(chosen).write.mode("append").option("path", location).saveAsTable(table)
+    # Count the appended rows while they are written (no extra pass).
+    written = Observation("warehouse_append")
+    kept = drop_null_passengers(chosen).observe(written, F.count(F.lit(1)).alias("rows"))
+    kept.write.mode("append").option("path", location).saveAsTable(table)
     pc = F.col("passenger_count")
     audit = (chosen.groupBy(F.month(pickup).alias("month"))
              .agg(F.count(F.lit(1)).alias("rows_read"),
                   F.count_if(pc.isNull()).alias("null_passengers"),
                   F.count_if(pc == 0).alias("zero_passengers")))
     wanted = spark.createDataFrame([(m,) for m in months], "month int")
-    return (wanted.join(audit, "month", "left").select(
+    report = (wanted.join(audit, "month", "left").select(
         F.lit(service).alias("service"), F.lit(year).alias("year"), "month",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("rows_read", "null_passengers", "zero_passengers")],
         (F.coalesce("rows_read", F.lit(0)) - F.coalesce("null_passengers", F.lit(0)))
         .cast("bigint").alias("rows_written")))
+    audited = report.agg(F.sum("rows_written")).first()[0] or 0
+    if audited != written.get["rows"]:
+        raise RuntimeError(f"audit counts {audited} rows to write but {written.get['rows']} were appended")
+    return report
 
 
 def etl_lake_to_warehouse(spark: SparkSession, base_dir: str, service: str = "yellow",
