@@ -7,10 +7,8 @@ is a complete JSON object.  All jobs read a topic through
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cabflow.functions import whole_minutes_between
 from cabflow.schemas import RIDE_MESSAGE_DDL
@@ -18,7 +16,10 @@ from cabflow.session import fresh_path
 from cabflow.sources.tables import table_path
 from cabflow.sources.topics import TopicLocation, read_messages
 from cabflow.streaming.decode import decode_json, encode_json, is_object, parsed, typed_field
-from cabflow.streaming.runner import read_output, run_batches, run_to_files
+from cabflow.operators.sequences import DEFAULT_SEGMENT, running_count
+from cabflow.operators.zones import small_side
+from cabflow.sources.lake import read_if_present
+from cabflow.streaming.runner import query_settings, read_output, run_batches, run_to_files
 
 
 def ride_topic(base_dir: str) -> TopicLocation:
@@ -110,30 +111,46 @@ def ride_running_count(spark: SparkSession, base_dir: str, root: str | None = No
     return running_counts(spark, ride_topic(base_dir), root or fresh_path(spark, "ride-counts"))
 
 
-def _count_each_message(key, batches, state):
-    """Emit one running count per message of a key, in offset order."""
-    seen = state.get[0] if state.exists else 0
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-    counts = seen + pd.RangeIndex(1, len(frame) + 1).to_numpy()
-    state.update((int(counts[-1]) if len(frame) else seen,))
-    yield pd.DataFrame({"msg_offset": frame["msg_offset"].to_numpy(),
-                        "key": key[0], "running_count": counts})
+def _count_updates_batch(root: str, segment: int):
+    """foreachBatch step of the per-message running count.
+
+    Within the micro-batch each message gets its rank among its key's
+    messages (segmented by offset, so a hot key is spread over many tasks);
+    the key's total before the batch comes from the state table written by
+    the previous batch.  The batch then writes its updates and the new totals
+    under its own batch id: a replayed batch reads the same previous state and
+    rewrites the same output.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = read_if_present(spark, f"{root}/state/batch_id={batch_id - 1}")
+        if previous is None:
+            previous = spark.createDataFrame([], "key string, total long")
+        ranked = running_count(batch, "key", "msg_offset", "_rank", segment)
+        carry = small_side(previous.withColumnRenamed("total", "_carry"))
+        updates = ranked.join(carry, "key", "left").select(
+            "msg_offset", "key", (F.col("_rank") + F.coalesce("_carry", F.lit(0))).alias("running_count"))
+        updates.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        counts = batch.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+        totals = previous.join(counts, "key", "full_outer").select(
+            "key", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
+        totals.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+    return each
 
 
 def running_count_updates(spark: SparkSession, where: TopicLocation, root: str,
-                          max_files_per_trigger: int | None = None,
-                          max_offsets_per_trigger: int | None = 5_000_000) -> DataFrame:
+                          segment: int = DEFAULT_SEGMENT, max_files_per_trigger: int | None = None,
+                          max_offsets_per_trigger: int | None = None) -> DataFrame:
     """One emitted count per counted message: the number of counted messages
-    with its key up to and including it.  Per-key state is one number; a
-    key's messages of one micro-batch are ordered by offset in one task, so
-    the trigger limits bound that task's input."""
+    with its key up to and including it.  State is one total per key, kept
+    as a table per micro-batch next to the stream's checkpoint."""
     rides = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger,
                                         max_offsets_per_trigger=max_offsets_per_trigger)
                           ).select("msg_offset", "key")
-    updates = rides.groupBy("key").applyInPandasWithState(
-        _count_each_message, "msg_offset long, key string, running_count long", "count long",
-        "append", GroupStateTimeout.NoTimeout)
-    run_to_files(updates, f"{root}/updates", f"{root}/checkpoint")
+    with query_settings(spark):
+        query = (rides.writeStream.foreachBatch(_count_updates_batch(root, segment))
+                 .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
     return read_output(spark, f"{root}/updates", "msg_offset long, key string, running_count long")
 
 

@@ -250,3 +250,17 @@ def test_window_count_restart_stays_within_bounds(spark, medium_dir, scratch):
         assert (key in got) or lo == 0
         if key in got:
             assert lo <= got[key] <= hi
+
+
+def test_running_count_updates_across_many_batches(spark, odd_dir, scratch):
+    topic = os.path.join(scratch, "topic")
+    messages = read_table(spark, odd_dir, "ride_messages")
+    top = messages.agg({"msg_offset": "max"}).first()[0]
+    for lo in range(0, top + 1, 700):
+        messages.filter(f"msg_offset >= {lo} AND msg_offset < {lo + 700}").coalesce(1) \
+            .write.mode("append").parquet(topic)
+    out = rides.running_count_updates(spark, TopicLocation(path=topic), os.path.join(scratch, "job"),
+                                      segment=97, max_files_per_trigger=1)
+    batches = spark.read.parquet(os.path.join(scratch, "job", "updates")).select("batch_id").distinct().count()
+    assert batches > 1
+    assert_same_rows(spark_rows(out), duckdb_rows(rides.RIDE_RUNNING_COUNT_UPDATES_SQL, odd_dir))
