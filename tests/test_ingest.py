@@ -72,3 +72,44 @@ def test_strict_load_fails_fast(spark, lines_dir):
     lines = read_table(spark, lines_dir, "monthly_csv_lines").filter("file_name like 'yellow%'")
     with pytest.raises(Exception, match="rejected line"):
         ingest.strict_load(lines).collect()
+
+
+def test_common_columns(spark, medium_dir):
+    from cabflow.plans import cleaning
+    rows = cleaning.common_columns(spark, medium_dir).orderBy("position").collect()
+    assert [r["column_name"] for r in rows] == [
+        "VendorID", "pickup_datetime", "dropoff_datetime", "store_and_fwd_flag", "RatecodeID",
+        "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "extra",
+        "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+        "payment_type", "congestion_surcharge"]
+    assert [r["position"] for r in rows] == list(range(1, 19))
+
+
+def test_hand_built_file_edge_cases(spark):
+    # Made-up yellow file with swapped passenger_count/trip_distance headers and
+    # odd lines: quoted comma, doubled quote, CR ending, empty, short and long lines.
+    header = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,passenger_count,"
+              "RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,"
+              "mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount,congestion_surcharge")
+    lines = [header,
+             '1,2020-01-01 00:00:00,2020-01-01 00:10:00,2.5,1,1,"N,Y",1,2,1,.5,0,0.50,0,0,.3,8,2.5\r',
+             '2,2020-01-01 00:00:00,2020-01-01 00:10:00,3,2,1,"a""b",1,2,1,NaN,N/A,abc,0,0,.3,8,',
+             '',
+             '3,2020-01-01 00:00:00',
+             '4,2020-01-01 00:00:00,2020-01-01 00:10:00,1,1,1,N,1,2,1,1,1,1,1,1,1,1,1,extra,fields']
+    df = spark.createDataFrame([("yellow_tripdata_2020-01_00000.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    raw = {r["VendorID"]: r for r in ingest.raw_scan(df, "yellow_tripdata_2020-01_00000.csv").collect()}
+    assert sorted(raw) == ["1", "2", "3", "4"]
+    assert raw["1"]["store_and_fwd_flag"] == "N,Y" and raw["1"]["congestion_surcharge"] == "2.5"
+    assert raw["1"]["trip_distance"] == "2.5" and raw["1"]["passenger_count"] == "1"
+    assert raw["2"]["store_and_fwd_flag"] == 'a"b' and raw["2"]["congestion_surcharge"] is None
+    assert raw["3"]["tpep_dropoff_datetime"] is None
+    typed = {r["VendorID"]: r for r in ingest.typed_scan(df, "yellow_tripdata_2020-01_00000.csv").collect()}
+    # By position, the swapped file puts distances under passenger_count.
+    assert typed[1]["passenger_count"] is None and typed[1]["trip_distance"] == 1.0
+    assert typed[1]["fare_amount"] == 0.5 and typed[1]["mta_tax"] == 0.5
+    assert typed[2]["fare_amount"] is None and typed[2]["extra"] is None and typed[2]["mta_tax"] is None
+    assert typed[2]["passenger_count"] == 3
+    reasons = {r["line_no"]: r["reason"] for r in ingest.strict_rejections(df).collect()}
+    assert reasons == {2: "bad_number", 3: "bad_number", 4: "field_count", 5: "field_count", 6: "field_count"}
