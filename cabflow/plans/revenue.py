@@ -127,21 +127,19 @@ def hourly_zone_revenue(spark: SparkSession, base_dir: str, service: str = "gree
 
 def keyed_reduce(trips: DataFrame, pickup_col: str,
                  since: str | dt.datetime = DEFAULT_SINCE) -> DataFrame:
-    """Hourly zone revenue as an explicit two-stage keyed reduction.
+    """Hourly zone revenue as a keyed reduction of (revenue, count) pairs.
 
-    Stage one combines (revenue, count) per key within each input partition;
-    stage two merges the partials per key.  Nulls are skipped, never fatal.
+    Each trip becomes a pair keyed by (hour, zone): its amount in whole cents
+    (null amounts add nothing and never fail) and a count of one.  Pairs are
+    merged by summing both parts, first inside each task (partial sums, so a
+    hot key sends one pair per task), then across tasks after a single
+    shuffle on the key.  The count is 64-bit.
     """
-    keyed = (trips.filter(F.col(pickup_col) >= F.lit(as_timestamp(since)))
-             .select(hour_start(pickup_col).alias("hour"),
-                     F.col("PULocationID").alias("zone"),
-                     as_cents("total_amount").alias("amount"),
-                     F.spark_partition_id().alias("part")))
-    partial = keyed.groupBy("hour", "zone", "part").agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("count"))
-    return partial.groupBy("hour", "zone").agg(
-        from_cents(F.sum("revenue")).alias("revenue"),
-        F.sum("count").cast("bigint").alias("count"))
+    pairs = (trips.filter(F.col(pickup_col) >= F.lit(as_timestamp(since)))
+             .select(hour_start(pickup_col).alias("hour"), F.col("PULocationID").alias("zone"),
+                     as_cents("total_amount").alias("cents"), F.lit(1).cast("bigint").alias("one")))
+    return pairs.groupBy("hour", "zone").agg(
+        from_cents(F.sum("cents")).alias("revenue"), F.sum("one").alias("count"))
 
 
 def keyed_revenue_reduce(spark: SparkSession, base_dir: str,
