@@ -77,20 +77,16 @@ def zone_ids_named(zones: DataFrame, zone_name: str | None) -> list[int]:
 def largest_tip(green: DataFrame, zones: DataFrame, zone_name: str | None) -> DataFrame:
     """Drop-off zone and day of the largest tip on trips from the named zone.
 
-    The name becomes a list of pickup ids that reaches the Parquet scan; trips
-    are reduced to the largest tip per (pickup id, drop-off id, day) before
-    the names are attached, and groups sharing names merge afterwards.
+    The name becomes a list of pickup ids that reaches the Parquet scan; the
+    names are attached by broadcast probes and the groups (which merge zones
+    sharing a name) are formed in one shuffle.
     """
-    ids = zone_ids_named(zones, zone_name)
-    trips = green.filter(F.col("PULocationID").isin(ids))
-    per_pair = (trips.groupBy("PULocationID", "DOLocationID",
-                              F.to_date("lpep_pickup_datetime").alias("date_pickup"))
-                .agg(F.max("tip_amount").alias("tip")))
-    named = join_zone(per_pair, zones, "PULocationID", prefix="pu_", columns=("Zone",))
-    named = join_zone(named, zones, "DOLocationID", prefix="do_", columns=("Zone",))
-    groups = (named.groupBy(F.col("pu_Zone").alias("pickup_zone"), F.col("do_Zone").alias("dropoff_zone"),
-                            "date_pickup")
-              .agg(F.max("tip").alias("tip")))
+    trips = green.filter(F.col("PULocationID").isin(zone_ids_named(zones, zone_name)))
+    trips = join_zone(trips, zones, "PULocationID", prefix="pu_", columns=("Zone",))
+    trips = join_zone(trips, zones, "DOLocationID", prefix="do_", columns=("Zone",))
+    groups = (trips.groupBy(F.col("pu_Zone").alias("pickup_zone"), F.col("do_Zone").alias("dropoff_zone"),
+                            F.to_date("lpep_pickup_datetime").alias("date_pickup"))
+              .agg(F.max("tip_amount").alias("tip")))
     return (groups.orderBy(F.col("tip").desc_nulls_last(), F.col("date_pickup").asc(),
                            F.col("dropoff_zone").asc_nulls_last())
             .limit(1).select("tip", "pickup_zone", "dropoff_zone", "date_pickup"))

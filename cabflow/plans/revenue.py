@@ -187,19 +187,15 @@ def revenue_with_zones(spark: SparkSession, base_dir: str,
 
 
 def borough_revenue(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Monthly trips and revenue per service and pickup borough.
-
-    Trips are first reduced to one row per service, month and zone (cent sums
-    are exact, so they add up again); only those rows meet the lookup.
-    """
-    per_zone = (unify_services(green, yellow)
-                .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"),
-                         "PULocationID")
-                .agg(F.count(F.lit(1)).alias("trips"), F.sum(as_cents("total_amount")).alias("cents")))
-    joined = join_zone(per_zone, zones, "PULocationID", columns=("Borough",))
-    return (joined.groupBy("service_type", "revenue_month", F.col("Borough").alias("borough"))
-            .agg(F.sum("trips").cast("bigint").alias("trips"),
-                 from_cents(F.sum("cents")).alias("total_amount")))
+    """Monthly trips and revenue per service and pickup borough.  The lookup
+    is broadcast, so attaching the borough is a map-side probe and the
+    aggregation shuffles once."""
+    trips = join_zone(unify_services(green, yellow), zones, "PULocationID", columns=("Borough",))
+    return (trips.groupBy("service_type",
+                          month_start("pickup_datetime").alias("revenue_month"),
+                          F.col("Borough").alias("borough"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 exact_sum("total_amount").alias("total_amount")))
 
 
 def borough_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
