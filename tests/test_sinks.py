@@ -98,3 +98,19 @@ def test_zone_refresh_and_day_counts(spark, medium_dir):
                      duckdb_rows(database.ZONE_LOOKUP_REFRESH_SQL, medium_dir))
     assert_same_rows(spark_rows(database.database_trip_count(spark, medium_dir)),
                      duckdb_rows(database.DATABASE_TRIP_COUNT_SQL, medium_dir))
+
+
+def test_overwrite_after_modes_restores_rows(spark, odd_dir, scratch):
+    fhv = read_table(spark, odd_dir, "fhv_trips")
+    path = os.path.join(scratch, "modes")
+    sinks.write_with_modes(fhv, path)
+    fhv.write.mode("overwrite").parquet(path)
+    assert same_multiset(spark.read.parquet(path), fhv)
+
+
+def test_zone_refresh_rerun_replaces(spark, odd_dir, scratch):
+    url = db.local_database_url(os.path.join(scratch, "db"))
+    zones = read_table(spark, odd_dir, "taxi_zones")
+    first = spark_rows(database.refresh_zones(zones, url))
+    second = spark_rows(database.refresh_zones(zones, url))
+    assert first == second and len(first) == zones.count()
