@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cabflow.schemas import struct_of
@@ -54,9 +55,18 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callab
     to ``<root>/<name>/batch_id=<n>`` (overwrite: replays are idempotent)."""
     def write(root: str):
         def each(batch: DataFrame, batch_id: int) -> None:
-            for name, project in outputs.items():
-                (project(batch).write.mode("overwrite")
-                 .parquet(f"{root}/{name}/batch_id={batch_id}"))
+            # Several outputs read the micro-batch once: it is kept (memory,
+            # spilling to disk) while they are written, not recomputed per output.
+            keep = len(outputs) > 1
+            if keep:
+                batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for name, project in outputs.items():
+                    (project(batch).write.mode("overwrite")
+                     .parquet(f"{root}/{name}/batch_id={batch_id}"))
+            finally:
+                if keep:
+                    batch.unpersist()
         return each
     return write
 
