@@ -92,3 +92,33 @@ def test_replay_of_a_clean_file(spark, scratch):
     back = publish.decoded(spark.read.parquet(where.path), publish.RIDE_MESSAGE_DDL, "key")
     got = sorted((r["key"], r["VendorID"], r["payment_type"], r["total_amount"]) for r in back.collect())
     assert got == [("20", "2", "2", 10.3), ("75", "1", "1", 9.3)]
+
+
+def test_schema_evolution_rules(spark):
+    # Made-up vendor records, one per rule.
+    rows = [
+        (0, 1, '{"vendor_id":"1","passenger_count":2,"trip_distance":1.5}'),          # alias
+        (1, 2, '{"vendorId":"2","passenger_count":1,"trip_distance":3}'),             # optional absent
+        (2, 2, '{"vendorId":"2","passenger_count":1,"trip_distance":3,"pu_location_id":null}'),
+        (3, 2, '{"vendorId":"2","passenger_count":1,"trip_distance":3,"pu_location_id":95}'),
+        (4, 2, '{"vendorId":"2","passenger_count":1,"trip_distance":3,"pu_location_id":"95"}'),
+        (5, 1, '{"vendor_id":"1","trip_distance":1.5}'),                              # missing required
+        (6, 1, '{"vendor_id":null,"passenger_count":2,"trip_distance":1.5}'),         # null required
+        (7, 1, '{"vendor_id":"1","passenger_count":2.5,"trip_distance":1.5}'),        # not an int
+        (8, 2, '{"vendorId":"2","passenger_count":1,'),                               # cut off
+        (9, 3, '{"vendorId":2,"passenger_count":1,"trip_distance":3}'),               # incompatible
+    ]
+    df = spark.createDataFrame([(o, 0, dt.datetime(2022, 1, 1), "1", v, val) for o, v, val in rows],
+                               "msg_offset long, msg_partition int, record_time timestamp, key string, "
+                               "schema_version int, value string")
+    accepted, rejected = records.evolve(df, records.VENDOR_VERSIONS, records.VENDOR_TARGET,
+                                        records.VENDOR_ALIASES)
+    got = {r["msg_offset"]: (r["vendorId"], r["passenger_count"], r["trip_distance"], r["pu_location_id"])
+           for r in accepted.collect()}
+    assert got == {0: ("1", 2, 1.5, None), 1: ("2", 1, 3.0, None), 2: ("2", 1, 3.0, None),
+                   3: ("2", 1, 3.0, 95)}
+    reasons = {r["msg_offset"]: r["reason"] for r in rejected.collect()}
+    assert reasons == {4: "bad type for pu_location_id", 5: "missing passenger_count",
+                       6: "missing vendor_id", 7: "bad type for passenger_count",
+                       8: "not a complete JSON object",
+                       9: "incompatible version 3: vendorId is int and cannot become string"}
