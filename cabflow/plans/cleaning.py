@@ -127,13 +127,13 @@ WITH t AS (
   SELECT 'yellow' AS service, passenger_count FROM yellow_trips
   UNION ALL SELECT 'green', passenger_count FROM green_trips)
 SELECT service, 'before' AS stage, count(*)::BIGINT AS rows,
-       count_if(passenger_count IS NULL)::BIGINT AS null_count,
-       count_if(passenger_count = 0)::BIGINT AS zero_count FROM t GROUP BY service
+       (count(*) FILTER (WHERE passenger_count IS NULL))::BIGINT AS null_count,
+       (count(*) FILTER (WHERE passenger_count = 0))::BIGINT AS zero_count FROM t GROUP BY service
 UNION ALL
-SELECT service, 'drop_null', count(*)::BIGINT, 0::BIGINT, count_if(passenger_count = 0)::BIGINT
+SELECT service, 'drop_null', count(*)::BIGINT, 0::BIGINT, (count(*) FILTER (WHERE passenger_count = 0))::BIGINT
 FROM t WHERE passenger_count IS NOT NULL GROUP BY service
 UNION ALL
-SELECT service, 'drop_zero', count(*)::BIGINT, count_if(passenger_count IS NULL)::BIGINT, 0::BIGINT
+SELECT service, 'drop_zero', count(*)::BIGINT, (count(*) FILTER (WHERE passenger_count IS NULL))::BIGINT, 0::BIGINT
 FROM t WHERE passenger_count IS DISTINCT FROM 0 GROUP BY service
 """
 

@@ -182,8 +182,8 @@ t AS (
   WHERE year(timezone('UTC', tpep_pickup_datetime)) = 2021 AND month(timezone('UTC', tpep_pickup_datetime)) IN (6, 7))
 SELECT 'yellow' AS service, 2021 AS year, m.month,
        count(t.month)::BIGINT AS rows_read,
-       count_if(t.month IS NOT NULL AND t.passenger_count IS NULL)::BIGINT AS null_passengers,
-       count_if(t.passenger_count = 0)::BIGINT AS zero_passengers,
+       (count(*) FILTER (WHERE t.month IS NOT NULL AND t.passenger_count IS NULL))::BIGINT AS null_passengers,
+       (count(*) FILTER (WHERE t.passenger_count = 0))::BIGINT AS zero_passengers,
        count(t.passenger_count)::BIGINT AS rows_written
 FROM m LEFT JOIN t ON m.month = t.month GROUP BY m.month
 """
