@@ -82,3 +82,22 @@ def test_zone_lookups_are_broadcast(spark, small_dir):
 def test_native_jobs_run_no_python(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("seconds,first_window", [([1, 14, 14, 2], 2), ([1, 16, 17, 2], 1)])
+def test_partition_time_grace(spark, seconds, first_window):
+    from cabflow.streaming import lateness
+    # Made-up rides of one key in one partition, in this arrival order.
+    start = dt.datetime(2022, 1, 1, 0, 0, 0)
+    rows = [(i, 0, start + dt.timedelta(seconds=s), "75", "{}") for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["window_start"]: r["count"] for r in lateness.window_counts_by_partition_time(df).collect()}
+    assert got[start] == first_window
+
+
+def test_partition_time_counts(spark, medium_dir, odd_dir):
+    from cabflow.streaming import lateness
+    from tests.rows import assert_same_rows, duckdb_rows, spark_rows
+    for base in (medium_dir, odd_dir):
+        assert_same_rows(spark_rows(lateness.ride_window_count_by_partition_time(spark, base)),
+                         duckdb_rows(lateness.RIDE_WINDOW_COUNT_BY_PARTITION_TIME_SQL, base))
