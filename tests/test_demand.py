@@ -11,7 +11,8 @@ from tests.rows import assert_same_rows, duckdb_rows, spark_rows
 @pytest.mark.parametrize("job,sql", [
     (demand.zone_hour_demand, demand.ZONE_HOUR_DEMAND_SQL),
     (demand.tip_rate_by_payment, demand.TIP_RATE_BY_PAYMENT_SQL),
-], ids=["demand", "tips"])
+    (demand.airport_trips, demand.AIRPORT_TRIPS_SQL),
+], ids=["demand", "tips", "airports"])
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_matches_reference(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
