@@ -20,8 +20,8 @@ from cabflow.schemas import FILE_DDL, FHV_FILE_DDL, SERVICES, TIME_COLUMNS
 from cabflow.session import fresh_path
 from cabflow.sources.csv_lines import (bind_by_name, header_table, layout, legacy_renames,
                                        select_files, split_lines)
-from cabflow.sources.lake import (overwrite_partitions, read_if_present, read_months, rejected_path,
-                                  service_path, with_retries)
+from cabflow.sources.lake import (overwrite_partitions, read_if_present, read_months, read_or_empty,
+                                  rejected_path, service_path, with_retries)
 from cabflow.sources.tables import read_table
 
 
@@ -148,8 +148,8 @@ def backfill_fhv_year(lines: DataFrame, root: str, year: int = 2019,
               .option("enforceSchema", "false").options(**CSV_TEXT_OPTIONS).csv(csv_root)
               .filter(F.col("year") == year).filter(F.col("month").isin(months)))
     overwrite_partitions(landed, parquet_root)
-    out = (spark.read.parquet(parquet_root).filter(F.col("year") == year)
-           .filter(F.col("month").isin(months)))
+    out = (read_or_empty(spark, parquet_root, FHV_FILE_DDL + ", year INT, month INT")
+           .filter(F.col("year") == year).filter(F.col("month").isin(months)))
     totals = out.rollup("month").agg(F.count(F.lit(1)).alias("rows"))
     rows_out = out.select(*[n for n, _ in layout(FHV_FILE_DDL)], "year", "month")
     return LoadResult(rows_out, missing, totals)

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.schemas import struct_of
+
 
 def service_path(lake: str, service: str) -> str:
     return f"{lake.rstrip('/')}/service={service}"
@@ -53,6 +55,15 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Parquet rows under ``path`` read with a known schema; empty (with that
+    schema) when nothing was written there."""
+    struct = struct_of(ddl)
+    if read_if_present(spark, path) is None:
+        return spark.createDataFrame([], struct)
+    return spark.read.schema(struct).parquet(path)
+
+
 def with_retries(action, attempts: int = 3, wait_seconds: float = 1.0):
     """Run ``action`` up to ``attempts`` times; re-raise the last failure."""
     for attempt in range(1, attempts + 1):

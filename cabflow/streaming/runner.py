@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cabflow.schemas import struct_of
-from cabflow.sources.lake import read_if_present
+from cabflow.sources.lake import read_or_empty
 
 # Jobs stop once the available data is processed.  A trailing micro-batch
 # without data would only advance the watermark and evict state, which the
@@ -85,9 +85,5 @@ def run_batches(stream: DataFrame, root: str, checkpoint: str,
 def read_output(spark, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
     """Rows written under ``path`` (empty with the schema when nothing was
     written yet), restricted to ``columns``."""
-    struct = struct_of(schema)
-    if read_if_present(spark, path) is None:
-        df = spark.createDataFrame([], struct)
-    else:
-        df = spark.read.schema(struct).parquet(path)
-    return df.select(*(columns or [f.name for f in struct.fields]))
+    df = read_or_empty(spark, path, schema)
+    return df.select(*(columns or [f.name for f in struct_of(schema).fields]))
