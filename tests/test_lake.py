@@ -95,3 +95,14 @@ def test_land_months(spark, loaded, scratch):
     landed = spark.read.parquet(os.path.join(scratch, "yellow"))
     assert dict(landed.dtypes)["tpep_pickup_datetime"] == "timestamp"
     assert dict(landed.dtypes)["passenger_count"] == "string"
+
+
+def test_periods_without_files(spark, loaded, scratch):
+    from cabflow.plans import ingest
+    base, _, _, _ = loaded
+    lines = read_table(spark, base, "monthly_csv_lines")
+    result = lake.backfill_fhv_year(lines, scratch, 2005)
+    assert result.report.count() == 0 and len(result.missing) == 12
+    assert [tuple(r) for r in ingest.load_totals(lines, "green", 2020).collect()] == [("green", 2020, None, 0)]
+    report = lake.land_months(lines, os.path.join(scratch, "bucket"), ["green"], [2020], [1]).collect()
+    assert [(r["status"], r["rows_landed"]) for r in report] == [("missing", 0)]
