@@ -13,7 +13,8 @@ from tests.rows import assert_same_rows, duckdb_rows, spark_rows
 @pytest.mark.parametrize("job,sql", [
     (quality.trip_speed_outliers, quality.TRIP_SPEED_OUTLIERS_SQL),
     (quality.fhv_base_activity, quality.FHV_BASE_ACTIVITY_SQL),
-], ids=["speed", "bases"])
+    (quality.zone_pair_speeds, quality.ZONE_PAIR_SPEEDS_SQL),
+], ids=["speed", "bases", "pair_speeds"])
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_matches_reference(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
