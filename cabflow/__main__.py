@@ -49,8 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function>, e.g. revenue.monthly_revenue_report")
     parser.add_argument("--base-dir", required=True, help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", required=True, help="where to write the result")
-    parser.add_argument("--format", default="parquet")
-    parser.add_argument("--mode", default="overwrite")
+    parser.add_argument("--format", default="parquet", help="output format: parquet, csv, json or orc")
+    parser.add_argument("--mode", default="overwrite", help="save mode: overwrite, append, error or ignore")
     parser.add_argument("--single-file", action="store_true", help="write one file (small results)")
     parser.add_argument("--param", action="append", default=[], help="key=value (JSON values allowed)")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")

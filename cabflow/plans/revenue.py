@@ -95,10 +95,10 @@ def main(argv: list[str] | None = None) -> None:
 
     from cabflow.session import build_session
     parser = argparse.ArgumentParser(description="Monthly revenue report of green and yellow cabs")
-    parser.add_argument("green")
-    parser.add_argument("yellow")
-    parser.add_argument("--output")
-    parser.add_argument("--table")
+    parser.add_argument("green", help="green trips (Parquet)")
+    parser.add_argument("yellow", help="yellow trips (Parquet)")
+    parser.add_argument("--output", help="write the report here as one Parquet file")
+    parser.add_argument("--table", help="or append it to this warehouse table")
     parser.add_argument("--location", help="warehouse table location")
     args = parser.parse_args(argv)
     spark = build_session(app_name="monthly revenue")
