@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.avro_records import avro_available, from_avro_binary, to_avro_binary
 from cabflow.operators.partitions import spread_over_cores
 from cabflow.plans.ingest import data_lines, first_file
-from cabflow.schemas import PICKUP_MESSAGE_DDL, RIDE_MESSAGE_DDL, YELLOW_DDL, column_names
+from cabflow.schemas import PICKUP_MESSAGE_DDL, RIDE_MESSAGE_DDL, YELLOW_DDL, struct_of
 from cabflow.session import fresh_path
 from cabflow.sources.csv_lines import cell_at, strict_reason, typed_by_position
 from cabflow.sources.tables import read_table
@@ -24,14 +24,10 @@ from cabflow.sources.topics import (TopicLocation, envelope, publish, publish_by
                                     read_messages)
 from cabflow.streaming.decode import decode_json, encode_json, parsed
 
-RIDE_FIELDS = column_names(RIDE_MESSAGE_DDL)
-
-
 def ride_value(trips: DataFrame) -> Column:
     """The JSON ride value of a yellow trip row."""
-    types = {n: t for n, t in (p.split() for p in RIDE_MESSAGE_DDL.split(", "))}
-    cols = [F.col(n).cast(types[n].lower()).alias(n) for n in RIDE_FIELDS]
-    return encode_json(*cols)
+    return encode_json(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                         for f in struct_of(RIDE_MESSAGE_DDL).fields])
 
 
 def decoded(messages: DataFrame, ddl: str, *extra: str) -> DataFrame:
