@@ -29,8 +29,9 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all texts and the row of each."""
+    """The hashed n-grams of all texts and the row of each; all digits count as one."""
     data, offsets = spans.text_bytes(column)
+    data[(data >= ord("0")) & (data <= ord("9"))] = ord("0")
     place = np.arange(offsets[-1])
     row = spans.owners(offsets, place)
     left = offsets[row + 1] - place
@@ -46,17 +47,16 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class UrlModel:
     weights: np.ndarray
-    bias: float
 
     def probability(self, column: pa.Array) -> np.ndarray:
-        """How likely each address is to be one that should be blocked."""
+        """How likely each address is to be one that should be blocked; 0.5 without any n-gram."""
         slots, rows = features(column)
         count = np.maximum(np.bincount(rows, minlength=len(column)), 1)
         total = np.bincount(rows, self.weights[slots], len(column)) / np.sqrt(count)
-        return 1 / (1 + np.exp(-(total + self.bias)))
+        return 1 / (1 + np.exp(-total))
 
 
-def fit(labelled: DataFrame, steps: int = 300, rate: float = 2.0, decay: float = 1e-4) -> UrlModel:
+def fit(labelled: DataFrame, steps: int = 500, rate: float = 20.0, decay: float = 1e-5) -> UrlModel:
     """Fit the model to rows of (url, blocked); rows with a null are left out.
 
     The table must hold at most ``MAX_LABELLED`` rows.
@@ -69,10 +69,9 @@ def fit(labelled: DataFrame, steps: int = 300, rate: float = 2.0, decay: float =
     texts, truth = pa.array(rows["address"], pa.string()), rows["blocked"].to_numpy(float)
     slots, owner = features(texts)
     scale = 1 / np.sqrt(np.maximum(np.bincount(owner, minlength=len(truth)), 1))
-    model = UrlModel(np.zeros(1 << BITS), 0.0)
+    model = UrlModel(np.zeros(1 << BITS))
     for _ in range(steps if len(truth) else 0):
         wrong = (model.probability(texts) - truth) / len(truth)
-        model.bias -= rate * wrong.sum()
         model.weights -= rate * (np.bincount(slots, (wrong * scale)[owner], 1 << BITS) + decay * model.weights)
     return model
 
