@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,19 @@ def connected(links: DataFrame) -> DataFrame:
         links = links.join(left, "a").join(right, "b").where("x <> y").select(
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def contracted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of one task as links to each group's smallest node, one for every other node."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[:len(a)], ends[len(a):]
+    group = np.arange(len(nodes))
+    while True:
+        low, high = np.minimum(group[one], group[two]), np.maximum(group[one], group[two])
+        if (low == high).all():
+            break
+        np.minimum.at(group, high, low)
+        while (group != group[group]).any():
+            group = group[group]
+    other = np.flatnonzero(group != np.arange(len(nodes)))
+    return nodes[group[other]], nodes[other]

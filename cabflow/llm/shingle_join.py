@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from cabflow.llm import spans
-from cabflow.llm.components import connected
+from cabflow.llm.components import connected, contracted
 from cabflow.sources.tables import read_table
 
 BANDS, BAND_ROWS = 32, 5
@@ -145,7 +145,7 @@ def families(texts: DataFrame) -> DataFrame:
 
     def tie(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = zip(*ties(rows), strict=True)
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+        return pd.DataFrame(dict(zip("ab", contracted(np.concatenate(a), np.concatenate(b)), strict=True)))
 
     pairs = signed.join(texts.select("text_key", "signature"), "text_key").groupBy(
         F.pmod("unit", F.lit(bundles)).alias("bundle")).applyInPandas(tie, "a long, b long")
