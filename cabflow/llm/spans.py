@@ -115,7 +115,8 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
 
 
 def with_arrow_columns(df: DataFrame, column: str, fields: list[StructField],
-                       compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
+                       compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None,
+                       most: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from a text column, slice by slice.
 
     ``keep`` lists the columns to carry along (all by default); a column whose name differs from
@@ -126,7 +127,7 @@ def with_arrow_columns(df: DataFrame, column: str, fields: list[StructField],
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, most):
                 made = compute(part.column(column))
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *made],
                                                  names=[f.name for f in [*kept, *fields]])
