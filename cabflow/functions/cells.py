@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma outside double quotes: followed by an even number of quotes.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside quotes while a line is split; a private-use
+# character that text files don't use.
+_HELD_COMMA = "\uf8ff"
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 # Integer ids written with a zero fraction, such as '150.0'.
@@ -38,11 +39,17 @@ def split_fields(line: str | Column) -> Column:
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
         inner = F.substring(x, 2, F.length(x) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        plain = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        return F.translate(plain, _HELD_COMMA, ",")
+
+    # Between quotes lies every second part, counted from the end of the line.
+    parts = F.transform(F.reverse(F.split(c, '"', -1)),
+                        lambda x, i: F.when(i % 2 == 1, F.translate(x, ",", _HELD_COMMA)).otherwise(x))
+    held = F.array_join(F.reverse(parts), '"')
 
     # The quote-aware split (and its per-field lambda, which runs without
     # generated code) is only paid by lines that contain a quote.
-    return F.when(c.contains('"'), F.transform(F.split(c, _COMMA_OUTSIDE_QUOTES, -1), unquote)) \
+    return F.when(c.contains('"'), F.transform(F.split(held, ",", -1), unquote)) \
         .otherwise(F.split(c, ",", -1))
 
 

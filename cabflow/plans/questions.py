@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import base_code, on_day, whole_minutes_between
 from cabflow.functions.timeparts import as_date
-from cabflow.operators.zones import BROADCAST_ROW_LIMIT, at_most, join_zone, zone_dimension
+from cabflow.operators.zones import join_zone
 from cabflow.sources.tables import read_table
 
 
@@ -65,24 +65,13 @@ def zone_name_of(zones: DataFrame, location_id: str) -> str | None:
     return None if row is None else row["Zone"]
 
 
-def zone_ids_named(zones: DataFrame, zone_name: str | None) -> list[int]:
-    """Integer ids of the lookup rows carrying the name (a bounded list: the
-    lookup is size-checked)."""
-    if not at_most(zones, BROADCAST_ROW_LIMIT):
-        raise ValueError("zone lookup exceeds the size allowed for an id list")
-    named = zone_dimension(zones).filter(F.col("Zone") == F.lit(zone_name))
-    return sorted(r["zone_key"] for r in named.select("zone_key").collect())
-
-
 def largest_tip(green: DataFrame, zones: DataFrame, zone_name: str | None) -> DataFrame:
     """Drop-off zone and day of the largest tip on trips from the named zone.
 
-    The name becomes a list of pickup ids that reaches the Parquet scan; the
-    names are attached by broadcast probes and the groups (which merge zones
-    sharing a name) are formed in one shuffle.
+    Only the zones of that name are joined to the pickups; the groups (which
+    merge zones sharing a name) are formed in one shuffle.
     """
-    trips = green.filter(F.col("PULocationID").isin(zone_ids_named(zones, zone_name)))
-    trips = join_zone(trips, zones, "PULocationID", prefix="pu_", columns=("Zone",))
+    trips = join_zone(green, zones.filter(F.col("Zone") == F.lit(zone_name)), "PULocationID", prefix="pu_", columns=("Zone",))
     trips = join_zone(trips, zones, "DOLocationID", prefix="do_", columns=("Zone",))
     groups = (trips.groupBy(F.col("pu_Zone").alias("pickup_zone"), F.col("do_Zone").alias("dropoff_zone"),
                             F.to_date("lpep_pickup_datetime").alias("date_pickup"))

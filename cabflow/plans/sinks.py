@@ -6,12 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.trips import drop_null_passengers
 from cabflow.schemas import TIME_COLUMNS
-from cabflow.session import fresh_path
+from cabflow.session import fresh_path, shared_root
 from cabflow.sources.tables import read_table
 
 # Timestamps in text files: seconds, then the microseconds.  Trip times carry
@@ -41,8 +41,18 @@ def parquet_sink_modes(spark: SparkSession, base_dir: str, path: str | None = No
 
 
 def write_files(df: DataFrame, path: str, n: int = 24) -> DataFrame:
-    """Spread the rows evenly over exactly n Parquet files (round robin)."""
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    """Spread the rows evenly over exactly n Parquet files (fewer only if there are fewer rows).
+
+    Rows are numbered through, split by split, and placed by their number modulo n.
+    """
+    at = F.monotonically_increasing_id()  # the split in the upper bits, the row's place in it below
+    numbered = df.withColumn("_at", at).withColumn("_split", F.shiftright("_at", 33))
+    sizes = numbered.groupBy("_split").count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_split", before.alias("_start"))
+    number = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = numbered.join(F.broadcast(starts), "_split").withColumn("_file", (number % n).cast("int"))
+    placed.repartitionById(n, "_file").select(*df.columns).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -60,17 +70,19 @@ def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     list comes from the binary-file source selecting only paths (file
     contents are not read), so neither passes through the driver.
     """
-    root = re.escape(path.rstrip("/").split("/")[-1])
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", path).rstrip("/") + "/"
 
-    def relative(c: str) -> "F.Column":
-        return F.regexp_extract(F.col(c), f"/{root}/(.*)$", 1)
+    def relative(file: "F.Column") -> "F.Column":
+        return F.substring(file, F.instr(file, root) + len(root), F.length(file))
 
+    # The metadata column holds the path as a URI, the file list as text.
+    decoded = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
     counted = (spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file"))
                .groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-               .select(relative("file").alias("name"), "rows"))
+               .select(relative(decoded).alias("name"), "rows"))
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
              .option("recursiveFileLookup", "true").load(path)
-             .select(relative("path").alias("name")))
+             .select(relative(F.col("path")).alias("name")))
     return files.join(counted, "name", "left").select(
         F.col("name").alias("file"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
@@ -108,8 +120,9 @@ def copy_dataset(df: DataFrame, destination: str, fmt: str = "parquet") -> DataF
     writer = df.write.mode("error").format(fmt)
     reader = df.sparkSession.read.schema(df.schema).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("timestampFormat", TEXT_TIME_FORMAT)
-        reader = reader.option("header", "true").option("timestampFormat", TEXT_TIME_PARSE)
+        kept = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        writer = writer.options(**kept).option("timestampFormat", TEXT_TIME_FORMAT)
+        reader = reader.options(**kept).option("timestampFormat", TEXT_TIME_PARSE)
     if fmt == "json":
         writer = writer.option("timestampFormat", TEXT_TIME_FORMAT)
         reader = reader.option("timestampFormat", TEXT_TIME_PARSE)
@@ -169,8 +182,8 @@ def etl_lake_to_warehouse(spark: SparkSession, base_dir: str, service: str = "ye
                           year: int = 2021, months=(6, 7), table: str | None = None) -> DataFrame:
     if service not in ("yellow", "green"):
         raise ValueError(f"unknown cab service {service!r}")
-    location = fresh_path(spark, f"warehouse-{service}")
-    name = table or f"{service}_trips_" + location.rsplit("-", 1)[-1]
+    name = table or f"warehouse_{service}_trips"
+    location = f"{shared_root(spark)}/cabflow/warehouse/{name}"
     return months_to_warehouse(read_table(spark, base_dir, f"{service}_trips"), service, year,
                                months, name, location)
 

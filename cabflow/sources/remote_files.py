@@ -14,6 +14,7 @@ import gzip
 import io
 import itertools
 import time
+import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,20 @@ def _fetch(url: str, attempts: int = 3) -> bytes:
         try:
             with urllib.request.urlopen(url, timeout=60) as response:
                 return response.read()
-        except Exception:
-            if attempt == attempts:
+        except Exception as failure:
+            if attempt == attempts or _is_missing(failure):
                 raise
             time.sleep(attempt)
     return b""
 
 
+def _is_missing(failure: Exception) -> bool:
+    """The server or file system says that there is no such file."""
+    if isinstance(failure, urllib.error.HTTPError):
+        return failure.code in (404, 410)
+    return isinstance(getattr(failure, "reason", failure), FileNotFoundError)
+
+
 class _LineReader(DataSourceReader):
     def __init__(self, urls: list[str], skip_missing: bool):
         self.urls = urls
@@ -61,8 +69,8 @@ class _LineReader(DataSourceReader):
         url = partition.url
         try:
             data = _fetch(url)
-        except Exception:
-            if self.skip_missing:
+        except Exception as failure:
+            if self.skip_missing and _is_missing(failure):
                 return
             raise
         if url.endswith(".gz"):

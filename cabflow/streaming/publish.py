@@ -9,11 +9,12 @@ nulls written as JSON null and times as ISO-8601 local time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 
-from cabflow.functions.avro_records import avro_available, from_avro_binary, to_avro_binary
 from cabflow.operators.partitions import spread_over_cores
 from cabflow.plans.ingest import data_lines, first_file
 from cabflow.schemas import PICKUP_MESSAGE_DDL, RIDE_MESSAGE_DDL, YELLOW_DDL, struct_of
@@ -160,27 +161,28 @@ def rides_csv_to_topic_quarantined(spark: SparkSession, base_dir: str) -> DataFr
 
 # ------------------------------------------------------------ vendor records
 
-VENDOR_RECORD = [("vendor_id", "string", True), ("passenger_count", "int", True),
-                 ("trip_distance", "double", True)]
+VENDOR_RECORD = json.dumps({"type": "record", "name": "VendorRide", "fields": [
+    {"name": "vendor_id", "type": "string"}, {"name": "passenger_count", "type": "int"},
+    {"name": "trip_distance", "type": "double"}]})
 
 
 def vendor_records(yellow: DataFrame, where: TopicLocation, quarantine: str | None = None) -> DataFrame:
     """Project rides to (vendor, passengers, distance) keyed by vendor, encode
     them under the original record schema and publish; rows missing a
-    required field are quarantined.  Returns the records decoded back."""
+    required field are quarantined.  Returns the records decoded back.  Needs
+    Spark's Avro module on the cluster."""
     spark = yellow.sparkSession
-    native = avro_available(spark)
     required = F.col("VendorID").isNotNull() & F.col("passenger_count").isNotNull() \
         & F.col("trip_distance").isNotNull()
     if quarantine:
         yellow.filter(~required).write.mode("append").parquet(quarantine)
     records = yellow.filter(required).select(
         F.col("VendorID").cast("string").alias("vendor_id"), "passenger_count", "trip_distance")
-    value = to_avro_binary(F.struct("vendor_id", "passenger_count", "trip_distance"), VENDOR_RECORD, native)
+    value = to_avro(F.struct("vendor_id", "passenger_count", "trip_distance"), VENDOR_RECORD)
     publish_bytes(records.select(F.lit(0).alias("msg_partition"), F.current_timestamp().alias("record_time"),
                                  F.encode("vendor_id", "UTF-8").alias("key"), value.alias("value")), where)
     back = read_bytes(spark, where)
-    rec = from_avro_binary(F.col("value"), VENDOR_RECORD, native)
+    rec = from_avro(F.col("value"), VENDOR_RECORD)
     return back.select(F.decode("key", "UTF-8").alias("key"), rec.alias("r")).select(
         "key", "r.vendor_id", F.col("r.passenger_count").cast("int").alias("passenger_count"),
         "r.trip_distance")

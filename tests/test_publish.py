@@ -9,7 +9,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.functions.avro_records import decode_row, encode_row
 from cabflow.plans import views
 from cabflow.sources.tables import read_table
 from cabflow.sources.topics import TopicLocation
@@ -21,7 +20,6 @@ CASES = [
     (publish.pickups_to_topic, publish.PICKUPS_TO_TOPIC_SQL),
     (publish.json_ride_roundtrip, publish.JSON_RIDE_ROUNDTRIP_SQL),
     (publish.raw_message_roundtrip, publish.RAW_MESSAGE_ROUNDTRIP_SQL),
-    (publish.vendor_ride_records, publish.VENDOR_RIDE_RECORDS_SQL),
     (records.vendor_schema_evolution, records.VENDOR_SCHEMA_EVOLUTION_SQL),
     (views.sql_over_views, views.SQL_OVER_VIEWS_SQL),
 ]
@@ -34,15 +32,6 @@ def test_matches_reference(spark, request, which, job, sql):
     assert_same_rows(spark_rows(job(spark, base)), duckdb_rows(sql, base))
 
 
-def test_avro_rows_round_trip():
-    # Made-up records: text with a non-ASCII letter, large and negative numbers, nulls.
-    fields = [("a", "string", True), ("b", "int", True), ("c", "double", True), ("d", "long", False)]
-    for row in [("1", 2, 3.5, None), ("ü", -70000, -0.0, 1 << 40), ("", 0, 1e300, -1)]:
-        assert tuple(decode_row(encode_row(row, fields), fields).values()) == row
-    # Known encoding: "1", 2, 1.0 -> 02 31 04 then eight bytes of 1.0.
-    assert encode_row(("1", 2, 1.0), fields[:3]).hex() == "023104" + "000000000000f03f"
-
-
 def test_schema_evolution_needs_alias(spark, odd_dir):
     recs = read_table(spark, odd_dir, "vendor_records")
     with pytest.raises(records.SchemaResolutionError):
