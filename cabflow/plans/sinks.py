@@ -159,7 +159,10 @@ def months_to_warehouse(trips: DataFrame, service: str, year: int, months, table
     # Count the appended rows while they are written (no extra pass).
     written = Observation("warehouse_append")
     kept = drop_null_passengers(chosen).observe(written, F.count(F.lit(1)).alias("rows"))
-    kept.write.mode("append").option("path", location).saveAsTable(table)
+    writer = kept.write.mode("append")
+    if not spark.catalog.tableExists(table):
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
     pc = F.col("passenger_count")
     audit = (chosen.groupBy(F.month(pickup).alias("month"))
              .agg(F.count(F.lit(1)).alias("rows_read"),
