@@ -24,6 +24,7 @@ from cabflow.sources.tables import read_table
 
 SAMPLE_PAGES = 6  # pages aligned per host
 MIN_CONSTANT_PAGES = 4  # fewer different pages don't show what is template
+COPY_SHARE = 0.7  # two pages with so much of their words in common count as one
 SLOT_SHARE = 0.9  # of the varying text
 MAX_DEPTH = 100  # deeper elements hang from the one at this depth
 
@@ -135,16 +136,32 @@ def trimmed(node: Node, most: int = 30) -> Node:
     return Node(node.tag, node.side, node.text, [trimmed(x, most) for x in [x for x in node.children if not x.side][:most]])
 
 
+def words_of(node: Node) -> set[str]:
+    """The words outside side parts."""
+    return set() if node.side else set(node.text.split()).union(*map(words_of, node.children))
+
+
+def different(trees: list[Node]) -> list[Node]:
+    """The pages without near copies of an earlier one, whose common text is no template."""
+    kept: list[tuple[Node, set[str]]] = []
+    for page in trees:
+        words = words_of(page)
+        if all(len(words & seen) < COPY_SHARE * len(words | seen) for _, seen in kept):
+            kept.append((page, words))
+    return [page for page, _ in kept]
+
+
 def induce(pages: list[str]) -> dict:
     """The wrapper of a host: path of the content slot, and the template's texts."""
     trees = [tree(x) for x in dict.fromkeys(pages)]
-    first, constant = trimmed(trees[0]), None
-    for other in trees[1:]:
+    apart = different(trees) or trees[:1]
+    first, constant = trimmed(apart[0]), None
+    for other in apart[1:]:
         pairs: list[tuple[Node, Node]] = []
         matched(first, trimmed(other), pairs)
         same = {id(a): clean(a.text) for a, b in pairs if clean(a.text) and clean(a.text) == clean(b.text)}
         constant = same if constant is None else {k: v for k, v in constant.items() if k in same}
-    constant = constant if constant and len(trees) >= MIN_CONSTANT_PAGES else {}
+    constant = constant if constant and len(apart) >= MIN_CONSTANT_PAGES else {}
     mass: dict[str, int] = {}
 
     def weigh(node: Node, path: str) -> int:

@@ -152,6 +152,13 @@ def test_main_text_of_pages(spark):
     assert found[8] == "" and found[9] == "plain"
 
 
+def test_near_copies_on_one_site_keep_their_text():
+    # Made up: one article in six versions that differ in a word.
+    page = "<html><body><article><h1>Same title</h1><p>" + " ".join(f"word{i}" for i in range(40)) + "<p>version {0} of it</article></body></html>"
+    wrapper = page_wrappers.induce([page.format(i) for i in range(6)])
+    assert page_wrappers.main_text(page.format(3), wrapper).split("\n")[::2] == ["Same title", "version 3 of it"]
+
+
 def test_longest_rule_wins_and_the_model_decides_the_rest(spark):
     # Made-up addresses.
     labelled = spark.createDataFrame([(f"http://casino{i}.example.com/", 1) for i in range(9)] + [(f"http://museum{i}.example.com/", 0) for i in range(9)],
