@@ -15,7 +15,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 PAD = 16  # zero bytes behind the text, so that 8 bytes can be read at any position
 
 WHITE = np.zeros(256, bool)
