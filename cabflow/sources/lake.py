@@ -34,6 +34,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols=("year", "mont
      .options(**options).partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def empty_partitions(df: DataFrame, path: str, partitions: list[dict], fmt: str = "parquet", **options) -> None:
+    """Overwrite the stored ones of ``partitions`` with no rows, for a reload in which ``df`` has none for them.
+
+    A dynamic overwrite leaves such partitions as they were.
+    """
+    spark = df.sparkSession
+    stored = read_if_present(spark, path, fmt) if partitions else None
+    if stored is None:
+        return
+    names = list(partitions[0])
+    chosen = spark.createDataFrame([tuple(p.values()) for p in partitions], df.select(*names).schema)
+    empty = spark.createDataFrame([], df.drop(*names).schema)
+    for row in stored.select(*names).distinct().join(F.broadcast(chosen), names).collect():
+        place = "/".join(f"{n}={row[n]}" for n in names)
+        empty.write.mode("overwrite").format(fmt).options(**options).save(f"{path}/{place}")
+
+
 def read_months(spark: SparkSession, lake: str, service: str, years=None, months=None) -> DataFrame:
     """Rows of the chosen partitions; the filters prune partitions, so other
     months are never listed or read."""
@@ -45,10 +62,10 @@ def read_months(spark: SparkSession, lake: str, service: str, years=None, months
     return df
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing was written there."""
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing was written there."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as failure:
         if "PATH_NOT_FOUND" in str(failure) or "UNABLE_TO_INFER_SCHEMA" in str(failure):
             return None

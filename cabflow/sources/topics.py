@@ -9,7 +9,6 @@ location and never depend on which one it is.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,21 +31,35 @@ class TopicLocation:
 
 
 def _stream_glob(path: str) -> str:
-    """The file stream source needs a folder or a glob; a single file is
-    matched by a glob of itself."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
+    """The path as a glob of itself, by which the file stream source takes a
+    single file as well as a folder."""
+    path = path.rstrip("/")
+    return path[:-1] + f"[{path[-1]}]"
+
+
+def _first_end(spark: SparkSession, where: TopicLocation, kept_at: str) -> int:
+    """The topic's last offset when a job first started, kept at ``kept_at``
+    for its later starts (-1 if the topic was empty)."""
+    kept = read_if_present(spark, kept_at)
+    if kept is None:
+        messages = read_if_present(spark, where.path)
+        end = None if messages is None else messages.agg(F.max("msg_offset")).first()[0]
+        spark.createDataFrame([(-1 if end is None else end,)], "last_offset long").coalesce(1).write.parquet(kept_at)
+        kept = spark.read.parquet(kept_at)
+    return kept.first()[0]
 
 
 def read_messages(spark: SparkSession, where: TopicLocation, streaming: bool = True,
                   starting: str = "earliest", max_files_per_trigger: int | None = None,
-                  max_offsets_per_trigger: int | None = None) -> DataFrame:
+                  max_offsets_per_trigger: int | None = None, start_kept_at: str | None = None) -> DataFrame:
     """The topic's messages with the envelope columns
     (msg_offset, msg_partition, record_time, key, value).  The trigger limits
     bound how much one micro-batch reads (and so how many messages of a hot
-    key one task sees at once)."""
+    key one task sees at once).
+
+    With ``starting="latest"`` only messages that arrive after a job's first
+    start are read.  A file topic keeps that position at ``start_kept_at``,
+    beside the job's checkpoint, so that a restart misses none."""
     if where.fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
         reader = (reader.format("kafka").option("subscribe", where.topic)
@@ -60,16 +73,15 @@ def read_messages(spark: SparkSession, where: TopicLocation, streaming: bool = T
                           F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"))
     if not streaming:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(where.path)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(where.path).select(*MESSAGE_SCHEMA.names)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(_stream_glob(where.path))
+    stream = reader.parquet(_stream_glob(where.path)).select(*MESSAGE_SCHEMA.names)
     if starting == "latest":
-        # Only messages after the current end of the topic.
-        end = spark.read.schema(MESSAGE_SCHEMA).parquet(where.path).agg(F.max("msg_offset")).first()[0]
-        if end is not None:
-            stream = stream.filter(F.col("msg_offset") > F.lit(end))
+        if start_kept_at is None:
+            raise ValueError("a latest start of a file topic needs start_kept_at")
+        stream = stream.filter(F.col("msg_offset") > _first_end(spark, where, start_kept_at))
     return stream
 
 
@@ -98,6 +110,22 @@ def publish(messages: DataFrame, where: TopicLocation) -> None:
     numbered.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(where.path)
 
 
+def publish_batch(messages: DataFrame, where: TopicLocation, batch_id: int) -> None:
+    """Publish a micro-batch's key and value, stamped with the current time.
+
+    In a file topic a replayed micro-batch replaces its own messages; offsets
+    go on from the earlier micro-batches.
+    """
+    if where.fmt == "kafka":
+        publish(messages, where)
+        return
+    stored = read_if_present(messages.sparkSession, where.path)
+    last = None if stored is None else stored.where(F.col("batch_id") < batch_id).agg(F.max("msg_offset")).first()[0]
+    offset = (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("msg_offset")
+    (messages.select(offset, *envelope(F.col("key"), F.col("value"), F.current_timestamp()))
+     .write.mode("overwrite").parquet(f"{where.path}/batch_id={batch_id}"))
+
+
 RAW_DDL = "msg_offset BIGINT, msg_partition INT, record_time TIMESTAMP, key BINARY, value BINARY"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import whole_minutes_between
 from cabflow.operators.sequences import DEFAULT_SEGMENT, running_count
 from cabflow.operators.zones import small_side
-from cabflow.schemas import RIDE_MESSAGE_DDL
+from cabflow.schemas import MESSAGE_DDL, RIDE_MESSAGE_DDL
 from cabflow.session import fresh_path
 from cabflow.sources.lake import read_if_present
 from cabflow.sources.tables import table_path
@@ -79,7 +79,7 @@ def decode_ride_topic(spark: SparkSession, where: TopicLocation, root: str,
     """Decode the topic as a stream; undecodable messages go to
     ``<root>/quarantine`` with offset and reason.  Rerunning with the same
     root resumes after the last committed position."""
-    decoded = decode_rides(read_messages(spark, where, starting=start))
+    decoded = decode_rides(read_messages(spark, where, starting=start, start_kept_at=f"{root}/start"))
     fields = [f.name for f in decoded.schema.fields
               if f.name not in ("value", "decodable", "reason")]
     run_batches(decoded, root, f"{root}/checkpoint", {
@@ -97,14 +97,19 @@ def ride_topic_decode(spark: SparkSession, base_dir: str, start: str = "earliest
 
 # ------------------------------------------------------------- counts
 
-def running_counts(spark: SparkSession, where: TopicLocation, root: str) -> DataFrame:
+def running_counts(spark: SparkSession, where: TopicLocation, root: str, to: TopicLocation | None = None,
+                   max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-key running count in update mode; every micro-batch publishes its
-    changed counts to ``<root>/counts`` (the count topic).  The final state is
-    the largest count published per key.  State holds one row per key."""
-    counts = counted_rides(read_messages(spark, where)).groupBy("key").count()
-    run_batches(counts, root, f"{root}/checkpoint", {"counts": lambda b: b}, mode="update")
-    published = read_output(spark, f"{root}/counts", "key string, count bigint")
-    return published.groupBy("key").agg(F.max("count").alias("count"))
+    changed counts as text to the topic ``to`` (``<root>/counts`` by default).
+    The final state is the largest count published per key.  State holds one
+    row per key."""
+    to = to or TopicLocation(path=f"{root}/counts")
+    counts = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger)).groupBy("key").count()
+    run_batches(counts, root, f"{root}/checkpoint", {}, "update",
+                [(to, lambda b: b.select("key", F.col("count").cast("string").alias("value")))], trigger)
+    published = (read_messages(spark, to, streaming=False) if to.fmt == "kafka"
+                 else read_output(spark, to.path, MESSAGE_DDL))
+    return published.groupBy("key").agg(F.max(F.col("value").cast("long")).alias("count"))
 
 
 def ride_running_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -125,6 +130,8 @@ def _count_updates_batch(root: str, segment: int):
         spark = batch.sparkSession
         previous = read_if_present(spark, f"{root}/state/batch_id={batch_id - 1}")
         if previous is None:
+            if batch_id:
+                raise RuntimeError(f"the totals of micro-batch {batch_id - 1} are gone from {root}/state")
             previous = spark.createDataFrame([], "key string, total long")
         ranked = running_count(batch, "key", "msg_offset", "_rank", segment)
         carry = small_side(previous.withColumnRenamed("total", "_carry"))
@@ -159,17 +166,21 @@ def ride_running_count_updates(spark: SparkSession, base_dir: str, root: str | N
 
 
 def window_counts(spark: SparkSession, where: TopicLocation, root: str, size: str = "10 seconds",
-                  grace: str = "5 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+                  grace: str = "5 seconds", max_files_per_trigger: int | None = None,
+                  to: TopicLocation | None = None, trigger: dict | None = None) -> DataFrame:
     """Counted rides per key in tumbling windows of record time.  Records up
     to ``grace`` behind the watermark are still counted; every micro-batch
-    publishes the windows it changed, and the final count of a window is the
+    publishes the windows it changed to the topic ``to`` (``<root>/window_topic``
+    by default), keyed like the rides with a JSON value, and the final count of a window is the
     last (largest) one published."""
     rides = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger))
     counts = (rides.withWatermark("record_time", grace)
               .groupBy("key", F.window("record_time", size)).count()
               .select("key", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "count"))
-    run_batches(counts, root, f"{root}/checkpoint", {"windows": lambda b: b}, mode="update")
+    run_batches(counts, root, f"{root}/checkpoint", {"windows": lambda b: b}, "update",
+                [(to or TopicLocation(path=f"{root}/window_topic"),
+                  lambda b: b.select("key", encode_json("window_start", "window_end", "count").alias("value")))], trigger)
     published = read_output(spark, f"{root}/windows",
                             "key string, window_start timestamp, window_end timestamp, count bigint")
     return published.groupBy("key", "window_start", "window_end").agg(F.max("count").alias("count"))
@@ -255,15 +266,16 @@ def handoffs(pairs: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
 
 
 def vendor_handoffs(spark: SparkSession, rides: TopicLocation, pickups: TopicLocation,
-                    root: str) -> DataFrame:
+                    root: str, to: TopicLocation | None = None, max_files_per_trigger: int | None = None,
+                    trigger: dict | None = None) -> DataFrame:
     """Match drop-offs to nearby pickups in the same zone; each micro-batch
-    writes the matches and publishes them as JSON vendor-info messages."""
-    matches = handoffs(interval_pairs(read_messages(spark, rides), read_messages(spark, pickups)))
+    writes the matches and publishes them as JSON vendor-info messages to the
+    topic ``to`` (``<root>/vendor_info`` by default)."""
+    matches = handoffs(interval_pairs(*(read_messages(spark, topic, max_files_per_trigger=max_files_per_trigger)
+                                        for topic in (rides, pickups))))
     run_batches(matches, root, f"{root}/checkpoint", {
-        "matches": lambda b: b,
-        "vendor_info": lambda b: b.select(
-            "key", encode_json("VendorID", "PULocationID", "pickupTime", "lastDropoffTime").alias("value")),
-    })
+        "matches": lambda b: b}, topics=[(to or TopicLocation(path=f"{root}/vendor_info"), lambda b: b.select(
+            "key", encode_json("VendorID", "PULocationID", "pickupTime", "lastDropoffTime").alias("value")))], trigger=trigger)
     return read_output(spark, f"{root}/matches",
                        "ride_offset long, pickup_offset long, key string, VendorID string, "
                        "PULocationID long, pickupTime timestamp, lastDropoffTime timestamp")

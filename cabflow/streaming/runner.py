@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from cabflow.schemas import struct_of
 from cabflow.sources.lake import read_or_empty
+from cabflow.sources.topics import TopicLocation, publish_batch
 
 # Jobs stop once the available data is processed.  A trailing micro-batch
 # without data would only advance the watermark and evict state, which the
@@ -50,20 +51,24 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable:
+def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                 topics: list[tuple[TopicLocation, Callable[[DataFrame], DataFrame]]] = ()) -> Callable:
     """foreachBatch function writing each named projection of a micro-batch
-    to ``<root>/<name>/batch_id=<n>`` (overwrite: replays are idempotent)."""
+    to ``<root>/<name>/batch_id=<n>`` (overwrite: replays are idempotent), and
+    publishing the key and value that others give to their topics."""
     def write(root: str):
         def each(batch: DataFrame, batch_id: int) -> None:
             # Several outputs read the micro-batch once: it is kept (memory,
             # spilling to disk) while they are written, not recomputed per output.
-            keep = len(outputs) > 1
+            keep = len(outputs) + len(topics) > 1
             if keep:
                 batch.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for name, project in outputs.items():
                     (project(batch).write.mode("overwrite")
                      .parquet(f"{root}/{name}/batch_id={batch_id}"))
+                for where, project in topics:
+                    publish_batch(project(batch), where, batch_id)
             finally:
                 if keep:
                     batch.unpersist()
@@ -73,12 +78,17 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callab
 
 def run_batches(stream: DataFrame, root: str, checkpoint: str,
                 outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                mode: str = "append") -> None:
-    """Run the stream, writing every micro-batch through ``outputs``."""
+                mode: str = "append", topics: list[tuple[TopicLocation, Callable[[DataFrame], DataFrame]]] = (),
+                trigger: dict | None = None) -> None:
+    """Run the stream, writing every micro-batch through ``outputs`` and ``topics``.
+
+    ``trigger`` is what ``DataStreamWriter.trigger`` takes; with
+    ``{"processingTime": "10 seconds"}`` the job runs until it is stopped.
+    """
     with query_settings(stream.sparkSession):
-        query = (stream.writeStream.foreachBatch(batch_writer(outputs)(root))
+        query = (stream.writeStream.foreachBatch(batch_writer(outputs, topics)(root))
                  .option("checkpointLocation", checkpoint).outputMode(mode)
-                 .trigger(availableNow=True).start())
+                 .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
 
 

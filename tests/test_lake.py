@@ -106,3 +106,40 @@ def test_periods_without_files(spark, loaded, scratch):
     assert [tuple(r) for r in ingest.load_totals(lines, "green", 2020).collect()] == [("green", 2020, None, 0)]
     report = lake.land_months(lines, os.path.join(scratch, "bucket"), ["green"], [2020], [1]).collect()
     assert [(r["status"], r["rows_landed"]) for r in report] == [("missing", 0)]
+
+
+def _lines(spark, rows):
+    # Made-up monthly files: green 2020-01 and for-hire 2019-03.
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+GREEN, FHV = "green_tripdata_2020-01_00001.csv", "fhv_tripdata_2019-03_00001.csv"
+
+
+def test_reload_replaces_rows_and_counts(spark, scratch):
+    header = [(GREEN, 1, "VendorID,PULocationID,trip_distance")]
+    root = os.path.join(scratch, "lake")
+
+    def load(*lines):
+        rows = header + [(GREEN, i + 2, x) for i, x in enumerate(lines)]
+        result = lake.backfill(_lines(spark, rows), root, ["green"], [2020], [1, 2])
+        assert result.missing == [("green", 2020, 2)]
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/_missing").collect()] == result.missing
+        stored = (read_months(spark, root, "green").count(), spark.read.parquet(f"{root}/_rejected/service=green").count())
+        assert [tuple(r) for r in result.report.collect()] == [("green", 2020, 1, *stored)]
+        return stored
+
+    assert load("1,74,2.5", "2,75,.5", "cut") == (2, 1)
+    assert load("1,74,2.5", "2,75,.5", "1,1,1") == (3, 0)
+    assert load("cut", "") == (0, 2)
+
+
+def test_reloads_of_emptied_months(spark, scratch):
+    header = (FHV, 1, "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number")
+    good, cut = (FHV, 2, "B00001,2019-03-01 00:00:00,2019-03-01 00:10:00,150.0,,,B00001"), (FHV, 2, "cut")
+    for line, rows in ((good, 1), (cut, 0)):
+        result = lake.backfill_fhv_year(_lines(spark, [header, line]), f"{scratch}/year", 2019, [3, 4])
+        assert result.report.count() == rows and result.missing == [("fhv", 2019, 4)]
+        assert spark.read.parquet(f"{scratch}/year/rows_per_month").where("month is null").first()["rows"] == rows
+        landed = lake.land_months(_lines(spark, [header, line]), f"{scratch}/bucket", ["fhv"], [2019], [3]).collect()
+        assert [(r["status"], r["rows_landed"]) for r in landed] == [("loaded", rows)]

@@ -264,3 +264,31 @@ def test_running_count_updates_across_many_batches(spark, odd_dir, scratch):
     batches = spark.read.parquet(os.path.join(scratch, "job", "updates")).select("batch_id").distinct().count()
     assert batches > 1
     assert_same_rows(spark_rows(out), duckdb_rows(rides.RIDE_RUNNING_COUNT_UPDATES_SQL, odd_dir))
+
+
+def test_latest_start_gets_later_messages_also_after_a_restart(spark, scratch):
+    # Made-up ride messages.
+    import datetime
+
+    from cabflow.sources.topics import TopicLocation, publish
+    where = TopicLocation(path=f"{scratch}/topic")
+
+    def send(n):
+        publish(spark.createDataFrame([(0, datetime.datetime(2022, 1, 1), "1", '{"VendorID": "%d"}' % n)],
+                                      "msg_partition int, record_time timestamp, key string, value string"), where)
+
+    found = []
+    for n in range(3):
+        send(n)
+        found.append(rides.decode_ride_topic(spark, where, f"{scratch}/job", "latest").count())
+    assert found == [0, 1, 2]
+
+
+def test_results_reach_a_topic(spark, small_dir, scratch):
+    from cabflow.sources.topics import TopicLocation, read_messages
+    to = TopicLocation(path=f"{scratch}/info")
+    matches = rides.vendor_handoffs(spark, rides.ride_topic(small_dir), rides.pickup_topic(small_dir), f"{scratch}/job", to)
+    sent = read_messages(spark, to, streaming=False)
+    assert sent.count() == matches.count() and sent.select("msg_offset").distinct().count() == sent.count()
+    counts = rides.window_counts(spark, rides.ride_topic(small_dir), f"{scratch}/windows", to=TopicLocation(path=f"{scratch}/counts"))
+    assert read_messages(spark, TopicLocation(path=f"{scratch}/counts"), streaming=False).count() == counts.count()
