@@ -94,6 +94,13 @@ def envelope(key: Column, value: Column, record_time: Column,
             key.alias("key"), value.alias("value")]
 
 
+def _numbered(messages: DataFrame, where: TopicLocation) -> DataFrame:
+    """Messages with offsets that go on from those already in the file topic."""
+    existing = read_if_present(messages.sparkSession, where.path)
+    last = None if existing is None else existing.agg(F.max("msg_offset")).first()[0]
+    return messages.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1))
+
+
 def publish(messages: DataFrame, where: TopicLocation) -> None:
     """Append messages (columns key, value, record_time, msg_partition) to a
     topic.  File topics number messages by their position in this publish,
@@ -102,11 +109,7 @@ def publish(messages: DataFrame, where: TopicLocation) -> None:
         (messages.select("key", "value").write.format("kafka").option("topic", where.topic)
          .options(**where.options).save())
         return
-    spark = messages.sparkSession
-    existing = read_if_present(spark, where.path)
-    start = None if existing is None else existing.agg(F.max("msg_offset")).first()[0]
-    base = -1 if start is None else start
-    numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(base + 1))
+    numbered = _numbered(messages, where)
     numbered.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(where.path)
 
 
@@ -135,7 +138,7 @@ def publish_bytes(messages: DataFrame, where: TopicLocation) -> None:
         (messages.select("key", "value").write.format("kafka").option("topic", where.topic)
          .options(**where.options).save())
         return
-    numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id())
+    numbered = _numbered(messages, where)
     cols = [f.name for f in struct_of(RAW_DDL).fields]
     numbered.select(*cols).write.mode("append").parquet(where.path)
 

@@ -292,3 +292,12 @@ def test_results_reach_a_topic(spark, small_dir, scratch):
     assert sent.count() == matches.count() and sent.select("msg_offset").distinct().count() == sent.count()
     counts = rides.window_counts(spark, rides.ride_topic(small_dir), f"{scratch}/windows", to=TopicLocation(path=f"{scratch}/counts"))
     assert read_messages(spark, TopicLocation(path=f"{scratch}/counts"), streaming=False).count() == counts.count()
+
+
+def test_byte_topic_offsets_go_on(spark, scratch):
+    from cabflow.sources.topics import TopicLocation, publish_bytes, read_bytes
+    where = TopicLocation(path=f"{scratch}/bytes")
+    message = spark.sql("SELECT 0 AS msg_partition, current_timestamp() AS record_time, X'01' AS key, X'02' AS value")
+    for _ in range(2):
+        publish_bytes(message, where)
+    assert sorted(r["msg_offset"] for r in read_bytes(spark, where).collect()) == [0, 1]
