@@ -131,10 +131,7 @@ def test_languages_of_mixed_words():
     assert found[2].max() < 0.7 and not found[3:].any()
 
 
-def test_word_probabilities_and_base(docs, none):
-    model = context_mixing.fit([b"the", b"then", b"there"], np.array([9.0, 3.0, 2.0]), np.ones(3))
-    spread = model.word_scores(*(lambda d, o: (d, o[:-1], np.diff(o)))(*context_mixing.spans.text_bytes(pa.array([b"the", b"qzx"], pa.binary()))))
-    assert 0 > spread[0] > spread[1]
+def test_text_scores_and_base(docs, none):
     from pyspark.sql import functions as F
     rows = {r["doc_id"]: r for r in context_mixing.scored(docs, F.col("doc_id") != 3).collect()}
     assert (rows[3]["n_tokens"], rows[3]["n_known"], rows[4]["n_tokens"]) == (62, 61, 1)
@@ -142,6 +139,19 @@ def test_word_probabilities_and_base(docs, none):
     assert context_mixing.scored(none, F.lit(True)).count() == 0
 
 
+def test_a_fluent_text_scores_above_its_shuffled_words(spark):
+    from pyspark.sql import functions as F
+    # Made up: sentences from a small grammar.
+    draw = np.random.default_rng(1)
+    names, verbs, things = (["anna", "boris", "chloe", "david"], ["paints", "sells", "repairs"], ["a red boat", "the old clock", "two small chairs"])
+    said = [" and ".join(f"{draw.choice(names)} {draw.choice(verbs)} {draw.choice(things)}" for _ in range(4)) for _ in range(300)]
+    mixed = [" ".join(draw.permutation(x.split())) for x in said[:40]]
+    rows = [(i, x) for i, x in enumerate(said + mixed)]
+    found = {r["doc_id"]: r for r in context_mixing.scored(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(40, 299)).collect()}
+    assert all(found[i]["score"] > found[300 + i]["score"] + 5 for i in range(40))
+    assert all(abs(found[i]["base_score"] - found[300 + i]["base_score"]) < 1e-6 for i in range(40))
+
+
 def test_main_text_of_pages(spark):
     # Made up: one site's pages with a menu, advert, repeated call and unclosed elements.
     page = ('<html><body><nav><a>Menu {0}</a></nav><div class="ad">Buy {0}</div><article><h1>Title&nbsp;{0}</h1><p>First  &amp; <b>bold{0}'
