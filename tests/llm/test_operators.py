@@ -152,6 +152,14 @@ def test_a_fluent_text_scores_above_its_shuffled_words(spark):
     assert all(abs(found[i]["base_score"] - found[300 + i]["base_score"]) < 1e-6 for i in range(40))
 
 
+def test_every_training_text_is_counted(spark):
+    # Made up: each text has words of its own, and one is common to all.
+    texts = [f"common {i:x}q{i * 7919:x}" for i in range(5000)]
+    counts = [context_mixing.counted(spark.createDataFrame([(x,) for x in texts], "text string").repartition(n)) for n in (1, 5)]
+    assert (counts[0] == counts[1]).all()
+    assert (counts[0].sum(1, dtype=float) == 2 * sum(len(x) + 1 for x in texts)).all()
+
+
 def test_main_text_of_pages(spark):
     # Made up: one site's pages with a menu, advert, repeated call and unclosed elements.
     page = ('<html><body><nav><a>Menu {0}</a></nav><div class="ad">Buy {0}</div><article><h1>Title&nbsp;{0}</h1><p>First  &amp; <b>bold{0}'
