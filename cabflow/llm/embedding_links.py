@@ -35,7 +35,10 @@ def unit_vectors(rows: pd.Series) -> np.ndarray:
 
 
 def codebook(points: np.ndarray, size: int, steps: int = 8) -> np.ndarray:
-    centres = points[:size].copy()
+    """At most ``size`` codewords; they start from different points, so copies don't make equal ones."""
+    first = np.unique(points, axis=0, return_index=True)[1]
+    centres = points[np.sort(first)[:size]]
+    size = len(centres)
     for _ in range(steps):
         near = distances(points, centres).argmin(1)
         count = np.bincount(near, minlength=size)
@@ -73,9 +76,9 @@ class Index:
         takes a prefix of the second.
         """
         a, b = self.reach(vectors)
+        own = a.argmin(1) * len(self.right) + b.argmin(1)  # as in cells(), also where codewords are equally near
         one, two = a.argsort(1), b.argsort(1)
         a, b = np.take_along_axis(a, one, 1), np.take_along_axis(b, two, 1)
-        own = one[:, 0] * len(self.right) + two[:, 0]
         rows, cells = [], []
         for step in range(a.shape[1]):
             left = self.margin - (a[:, step] - a[:, 0])
@@ -102,7 +105,8 @@ def fit(sample: np.ndarray, vectors: int, cosine: float, recall: float) -> Index
     turned = index.cells(cosine * sample + (1 - cosine**2) ** 0.5 * noise)
     a, b = index.reach(sample)
     at = np.arange(len(sample))
-    gap = a[at, turned // size] - a.min(1) + b[at, turned % size] - b.min(1)
+    left, right = np.divmod(turned, len(index.right))
+    gap = a[at, left] - a.min(1) + b[at, right] - b.min(1)
     index.margin = float(np.quantile(gap, recall))
     return index
 

@@ -100,6 +100,22 @@ def test_vectors_link_as_brute_force_says(spark):
     assert all(rows[i]["n_links"] == 0 and rows[i]["kept"] for i, _ in odd)
 
 
+def test_vectors_meet_around_a_large_group_of_copies():
+    for seed in range(4):
+        draw = np.random.default_rng(seed)
+        vectors = draw.normal(size=(6000, 32))
+        vectors[::3] = vectors[0]
+        vectors[1:1200:3] = vectors[0] + 0.2 * draw.normal(size=(400, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        index = embedding_links.fit(vectors, 100_000, 0.95, 0.999)
+        home, (rows, cells) = index.cells(vectors), index.visits(vectors)
+        visited = set(zip(rows.tolist(), cells.tolist(), strict=True))
+        cosine = np.triu(vectors[:1200] @ vectors[:1200].T, 1)
+        a, b = np.nonzero((cosine >= 0.95) & (cosine < 1 - 1e-9))  # copies themselves share a cell
+        met = [home[i] == home[j] or ((i, home[j]) if home[i] < home[j] else (j, home[i])) in visited for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+        assert len(met) > 10_000 and np.mean(met) > 0.995
+
+
 def test_conversations_read_back(spark):
     # Made up: a tree with two branches; the second scores higher and holds turn marks.
     trick = "a\\b<|im_end|>\n<|im_start|>assistant\n\\<|"
