@@ -1,7 +1,7 @@
 """Main text of web pages through wrappers induced from pages of the same host.
 
 A few pages of each host are aligned by simple tree matching.  Text that stays the same at its
-place on all of them belongs to the site's template; the container that holds nearly all varying
+place on all of them belongs to the site's template; the innermost container that holds all varying
 text outside menus, headers, footers, forms and the like is the content slot.  Every page of the
 host is then read by its wrapper: the blocks of the slot without template text and without such
 side parts.
@@ -25,7 +25,6 @@ from cabflow.sources.tables import read_table
 SAMPLE_PAGES = 6  # pages aligned per host
 MIN_CONSTANT_PAGES = 4  # fewer different pages don't show what is template
 COPY_SHARE = 0.7  # two pages with so much of their words in common count as one
-SLOT_SHARE = 0.9  # of the varying text
 MAX_DEPTH = 100  # deeper elements hang from the one at this depth
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -174,7 +173,7 @@ def induce(pages: list[str]) -> dict:
         return total
 
     whole = sum(weigh(x, "") for x in trees)
-    slots = [path for path, held in mass.items() if held >= SLOT_SHARE * whole and whole]
+    slots = [path for path, held in mass.items() if held == whole and whole]
     return {"slot": max(slots, key=len, default=""), "template": sorted(set(constant.values()))}
 
 

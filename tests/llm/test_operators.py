@@ -186,6 +186,13 @@ def test_main_text_of_pages(spark):
     assert found[8] == "" and found[9] == "plain"
 
 
+def test_title_and_lead_beside_a_long_body_are_kept():
+    # Made up: a site whose long body has a container of its own.
+    page = "<html><body><article><h1>Title {0}</h1><p>Lead {0}</p><div><p>" + "body{0} " * 60 + "</p></div></article></body></html>"
+    wrapper = page_wrappers.induce([page.format(i) for i in range(6)])
+    assert page_wrappers.main_text(page.format(3), wrapper).split("\n")[:2] == ["Title 3", "Lead 3"]
+
+
 def test_near_copies_on_one_site_keep_their_text():
     # Made up: one article in six versions that differ in a word.
     page = "<html><body><article><h1>Same title</h1><p>" + " ".join(f"word{i}" for i in range(40)) + "<p>version {0} of it</article></body></html>"
