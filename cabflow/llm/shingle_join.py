@@ -221,7 +221,8 @@ def shingle_components(documents: DataFrame, words: int = 5, percent: int = 80)
     without words link with nothing.  Equal sets count as one text and are only compared once.
     """
     signed = signatures(documents.select("doc_id", "text"), words).checkpoint()
-    texts = signed.where("text_key is not null").dropDuplicates(["text_key"])
+    # A row without doc_id can't stand for a text: its text is looked up by doc_id below.
+    texts = signed.where("text_key is not null and doc_id is not null").dropDuplicates(["text_key"])
     family = families(texts.select("text_key", "signature", "buckets"))
     members = texts.select("text_key", "doc_id", "n_shingles").join(family, "text_key")
     total = F.sum("n_shingles").over(Window.partitionBy("family"))

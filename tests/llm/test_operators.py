@@ -73,6 +73,12 @@ def test_near_copies_share_a_component(docs, none):
     assert shingle_join.shingle_components(none).count() == 0
 
 
+def test_copies_without_id_leave_the_links_of_others(spark):
+    rows = [(None, BASE)] * 20 + [(1, BASE), (2, BASE + " more")]
+    found = shingle_join.shingle_components(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), words=4, percent=85)
+    assert {(r["doc_id"], r["component_id"]) for r in found.where("doc_id is not null").collect()} == {(1, 1), (2, 1)}
+
+
 def test_signature_tree_connects_what_brute_force_links():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 2**63, 200, dtype=np.uint64)
