@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for a comma inside quotes while a line is split; a private-use
-# character that text files don't use.
-_HELD_COMMA = "\uf8ff"
+# While a line is split, a private-use character followed by 1 stands for a
+# comma inside quotes, and followed by 0 for itself.
+_MARK = "\uf8ff"
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 # Integer ids written with a zero fraction, such as '150.0'.
@@ -40,11 +40,12 @@ def split_fields(line: str | Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
         inner = F.substring(x, 2, F.length(x) - 2)
         plain = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
-        return F.translate(plain, _HELD_COMMA, ",")
+        return F.replace(F.replace(plain, F.lit(_MARK + "1"), F.lit(",")), F.lit(_MARK + "0"), F.lit(_MARK))
 
     # Between quotes lies every second part, counted from the end of the line.
-    parts = F.transform(F.reverse(F.split(c, '"', -1)),
-                        lambda x, i: F.when(i % 2 == 1, F.translate(x, ",", _HELD_COMMA)).otherwise(x))
+    marked = F.replace(c, F.lit(_MARK), F.lit(_MARK + "0"))
+    parts = F.transform(F.reverse(F.split(marked, '"', -1)),
+                        lambda x, i: F.when(i % 2 == 1, F.replace(x, F.lit(","), F.lit(_MARK + "1"))).otherwise(x))
     held = F.array_join(F.reverse(parts), '"')
 
     # The quote-aware split (and its per-field lambda, which runs without

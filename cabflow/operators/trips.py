@@ -16,6 +16,15 @@ def with_common_time_names(trips: DataFrame, service: str) -> DataFrame:
                                      dropoff: "dropoff_datetime"})
 
 
+def all_services(green: DataFrame, yellow: DataFrame, fhv: DataFrame, *columns: str) -> DataFrame:
+    """Bag union of the three services' trips: service, pickup_datetime,
+    dropoff_datetime and the named columns, which every service has."""
+    parts = [with_common_time_names(trips, service).select(
+        F.lit(service).alias("service"), "pickup_datetime", "dropoff_datetime", *columns)
+        for service, trips in (("green", green), ("yellow", yellow), ("fhv", fhv))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def shared_columns(first: DataFrame, second: DataFrame) -> list[str]:
     """Column names present in both frames (exact match), in the first's order."""
     other = set(second.columns)
