@@ -31,7 +31,7 @@ def test_profile_matches_csv_reader(spark, request, which):
 
 
 # Made-up lines: a short one, a long one, an empty one, a quoted comma beside a private-use character.
-LINES = ["name,Size,size\r", "a,1,2\r", "b", "c,3,4,5", "", '"d,1",,"say ""hi"""', "a,1,2"]
+LINES = ["name,Size,size\r", "a,1,2\r", "b", "c,3,4,5", "", '"d,\uf8ff1",,"say ""hi"""', "a,1,2"]
 
 
 def made_up(spark):
@@ -42,7 +42,7 @@ def made_up(spark):
 def test_rows_under_their_own_header(spark):
     found = profile.file_rows(made_up(spark), "boat_2021-01.csv")
     assert found.columns == ["name", "Size", "size"]
-    assert sorted(map(tuple, found.collect())) == [("a", "1", "2"), ("a", "1", "2"), ("b", "", ""), ("c", "3", "4"), ("d,1", "", 'say "hi"')]
+    assert sorted(map(tuple, found.collect())) == [("a", "1", "2"), ("a", "1", "2"), ("b", "", ""), ("c", "3", "4"), ("d,\uf8ff1", "", 'say "hi"')]
 
 
 def test_profile_of_odd_lines(spark):
