@@ -22,32 +22,41 @@ from pyspark.sql import functions as F
 from cabflow.llm import spans
 from cabflow.sources.tables import read_table
 
-SHARD_BYTES = 16_000_000  # of text that is mined at once
+SHARD_BYTES = 12_000_000  # of text that is mined at once, at least
+PHRASES = 1 << 16  # whose texts are written at once
 FILTER_BITS = 27
 LONGEST = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
-ENDS = np.zeros(256, np.int64)  # bytes that end a run of words: .,;:!? and line breaks
-ENDS[list(b".,;:!?\n\v\f\r")] = 1
+ENDS = np.zeros(256, bool)  # bytes that end a run of words: .,;:!? and line breaks
+ENDS[list(b".,;:!?\n\v\f\r")] = True
 AS_WORDS = spans.LOWER.copy()
 AS_WORDS[list(b".,;:!?")] = 32
 
 
-def shards(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
-    """The rows in tables of at most ``most`` bytes of text, or a single longer text."""
-    held, size = [], 0
+def shards(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``least`` to twice as many bytes of text, or a single longer text.
+
+    A small remainder would make a shard in which a few occurrences are frequent, so it joins the
+    one before it.  Only a task with less text has a smaller shard.
+    """
+    held, sizes = [], []
     for batch in batches:
-        for part in spans.slices(batch, "text", most):
-            more = pa.compute.sum(pa.compute.binary_length(part.column("text"))).as_py() or 0
-            if held and size + more > most:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
+        for part in spans.slices(batch, "text", least // 4 + 1):
             held.append(part)
-            size += more
+            sizes.append(text_size(part))
+            while sum(sizes) >= 2 * least:
+                n = int(np.searchsorted(np.cumsum(sizes), least)) + 1
+                yield pa.Table.from_batches(held[:n])
+                held, sizes = held[n:], sizes[n:]
     if held:
         yield pa.Table.from_batches(held)
 
 
+def text_size(rows: pa.RecordBatch | pa.Table) -> int:
+    return pa.compute.sum(pa.compute.binary_length(rows.column("text"))).as_py() or 0
+
+
 class Words:
     """The words of a shard in order, and the phrases that they form."""
 
@@ -56,7 +65,7 @@ class Words:
         self.data = AS_WORDS[data]
         self.starts, self.lengths, self.rows = spans.words(self.data, offsets)
         # Both parts never fall, so two words have the same sum only if no end lies between them.
-        self.run = np.cumsum(ENDS[data])[self.starts] + self.rows
+        self.run = np.searchsorted(np.flatnonzero(ENDS[data]), self.starts) + self.rows
         language, at = spans.text_bytes(shard.column("lang"))
         self.language = spans.span_hashes(language, at[:-1], np.diff(at))
 
@@ -100,8 +109,7 @@ def locally_frequent(documents: DataFrame, support: int, shard_bytes: int) -> np
 
     def mine(batches):
         for shard in shards(batches, shard_bytes):
-            size = pa.compute.sum(pa.compute.binary_length(shard.column("text"))).as_py() or 0
-            least = -(-support * size // max(total, 1))
+            least = -(-support * text_size(shard) // max(total, 1))
 
             def often(hashes: np.ndarray) -> np.ndarray:
                 _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -110,7 +118,8 @@ def locally_frequent(documents: DataFrame, support: int, shard_bytes: int) -> np
             for _, _, hashes in Words(shard).phrases(often):
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(slot(hashes)) + 1)], names=["slot"])
 
-    blocks = (documents.mapInArrow(mine, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("block"))
+    together = documents.coalesce(max(total // shard_bytes, 1))  # small partitions would make small shards
+    blocks = (together.mapInArrow(mine, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
     out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for row in blocks.toLocalIterator():  # each row holds 4 KB of the bitmap, whose size is fixed
@@ -143,7 +152,9 @@ def frequent_phrases(documents: DataFrame, support: int, shard_bytes: int = SHAR
             yield pa.RecordBatch.from_arrays([language, pa.array([""] * len(first)), pa.array(total)], names=["lang", "phrase", "count"])
             for size, at, hashes in words.phrases(found):
                 _, first, total = np.unique(hashes, return_index=True, return_counts=True)
-                yield rows(words, shard, at[first], size, total)
+                for start in range(0, len(first), PHRASES):
+                    part = slice(start, start + PHRASES)
+                    yield rows(words, shard, at[first[part]], size, total[part])
 
     counted = documents.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counted.where((F.col("count") >= support) | (F.col("phrase") == ""))
