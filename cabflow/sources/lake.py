@@ -62,10 +62,10 @@ def read_months(spark: SparkSession, lake: str, service: str, years=None, months
     return df
 
 
-def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame | None:
     """The dataset at ``path``, or None when nothing was written there."""
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).options(**options).load(path)
     except AnalysisException as failure:
         if "PATH_NOT_FOUND" in str(failure) or "UNABLE_TO_INFER_SCHEMA" in str(failure):
             return None

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.schemas import MESSAGE_DDL, struct_of
@@ -117,16 +117,21 @@ def publish_batch(messages: DataFrame, where: TopicLocation, batch_id: int) -> N
     """Publish a micro-batch's key and value, stamped with the current time.
 
     In a file topic a replayed micro-batch replaces its own messages; offsets
-    go on from the earlier micro-batches.
+    go on from the earlier micro-batches.  Each one leaves the last offset in a
+    row beside the messages, so the next needn't read them.
     """
     if where.fmt == "kafka":
         publish(messages, where)
         return
-    stored = read_if_present(messages.sparkSession, where.path)
-    last = None if stored is None else stored.where(F.col("batch_id") < batch_id).agg(F.max("msg_offset")).first()[0]
-    offset = (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("msg_offset")
-    (messages.select(offset, *envelope(F.col("key"), F.col("value"), F.current_timestamp()))
+    spark, ends = messages.sparkSession, f"{where.path}/_last_offsets"
+    before = spark.read.parquet(f"{ends}/batch_id={batch_id - 1}").first()[0] if batch_id else -1
+    written = Observation()
+    numbered = messages.select((F.monotonically_increasing_id() + before + 1).alias("msg_offset"),
+                               *envelope(F.col("key"), F.col("value"), F.current_timestamp()))
+    (numbered.observe(written, F.max("msg_offset").alias("last"))
      .write.mode("overwrite").parquet(f"{where.path}/batch_id={batch_id}"))
+    last = written.get["last"]
+    spark.range(1).select(F.lit(before if last is None else last)).write.mode("overwrite").parquet(f"{ends}/batch_id={batch_id}")
 
 
 RAW_DDL = "msg_offset BIGINT, msg_partition INT, record_time TIMESTAMP, key BINARY, value BINARY"

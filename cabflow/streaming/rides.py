@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from cabflow.functions import whole_minutes_between
 from cabflow.operators.sequences import DEFAULT_SEGMENT, running_count
 from cabflow.operators.zones import small_side
-from cabflow.schemas import MESSAGE_DDL, RIDE_MESSAGE_DDL
+from cabflow.schemas import RIDE_MESSAGE_DDL
 from cabflow.session import fresh_path
 from cabflow.sources.lake import read_if_present
 from cabflow.sources.tables import table_path
 from cabflow.sources.topics import TopicLocation, read_messages
 from cabflow.streaming.decode import decode_json, encode_json, is_object, parsed, typed_field
-from cabflow.streaming.runner import query_settings, read_output, run_batches, run_to_files
+from cabflow.streaming.runner import published_messages, read_output, run_batches, run_each, run_to_files
 
 
 def ride_topic(base_dir: str) -> TopicLocation:
@@ -107,9 +107,7 @@ def running_counts(spark: SparkSession, where: TopicLocation, root: str, to: Top
     counts = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger)).groupBy("key").count()
     run_batches(counts, root, f"{root}/checkpoint", {}, "update",
                 [(to, lambda b: b.select("key", F.col("count").cast("string").alias("value")))], trigger)
-    published = (read_messages(spark, to, streaming=False) if to.fmt == "kafka"
-                 else read_output(spark, to.path, MESSAGE_DDL))
-    return published.groupBy("key").agg(F.max(F.col("value").cast("long")).alias("count"))
+    return published_messages(spark, to).groupBy("key").agg(F.max(F.col("value").cast("long")).alias("count"))
 
 
 def ride_running_count(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -154,10 +152,7 @@ def running_count_updates(spark: SparkSession, where: TopicLocation, root: str,
     rides = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger,
                                         max_offsets_per_trigger=max_offsets_per_trigger)
                           ).select("msg_offset", "key")
-    with query_settings(spark):
-        query = (rides.writeStream.foreachBatch(_count_updates_batch(root, segment))
-                 .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_each(rides, _count_updates_batch(root, segment), f"{root}/checkpoint")
     return read_output(spark, f"{root}/updates", "msg_offset long, key string, running_count long")
 
 

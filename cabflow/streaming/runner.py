@@ -15,9 +15,9 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from cabflow.schemas import struct_of
+from cabflow.schemas import MESSAGE_DDL, struct_of
 from cabflow.sources.lake import read_or_empty
-from cabflow.sources.topics import TopicLocation, publish_batch
+from cabflow.sources.topics import TopicLocation, publish_batch, read_messages
 
 # Jobs stop once the available data is processed.  A trailing micro-batch
 # without data would only advance the watermark and evict state, which the
@@ -85,13 +85,24 @@ def run_batches(stream: DataFrame, root: str, checkpoint: str,
     ``trigger`` is what ``DataStreamWriter.trigger`` takes; with
     ``{"processingTime": "10 seconds"}`` the job runs until it is stopped.
     """
+    run_each(stream, batch_writer(outputs, topics)(root), checkpoint, mode, trigger)
+
+
+def run_each(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+             mode: str = "append", trigger: dict | None = None) -> None:
+    """Call ``each`` with every micro-batch and its number, which a replay repeats."""
     with query_settings(stream.sparkSession):
-        query = (stream.writeStream.foreachBatch(batch_writer(outputs, topics)(root))
+        query = (stream.writeStream.foreachBatch(each)
                  .option("checkpointLocation", checkpoint).outputMode(mode)
                  .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
 
 
+def published_messages(spark, topic: TopicLocation) -> DataFrame:
+    """All messages of a topic that a job publishes to; none if it has published nothing yet."""
+    return read_messages(spark, topic, streaming=False) if topic.fmt == "kafka" else read_output(spark, topic.path, MESSAGE_DDL)
+
+
 def read_output(spark, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
     """Rows written under ``path`` (empty with the schema when nothing was
     written yet), restricted to ``columns``."""
