@@ -12,7 +12,7 @@ WORDS = ("the old harbour town kept its market near the river where boats brough
 
 def text(start, changed=0):
     """A made-up text; different starts give texts without common phrases."""
-    return " ".join(f"{WORDS[(i * (start + 1) + start) % len(WORDS)]}" + ("s" if i < changed else "") for i in range(60)) + f" {start}"
+    return " ".join(WORDS[(i * (start + 1) + start) % len(WORDS)] + "ly" * (i >= len(WORDS)) + "s" * (i < changed) for i in range(60)) + f" {start}"
 
 
 def documents(spark):
