@@ -18,6 +18,7 @@ from cabflow.functions.timeparts import as_timestamp
 from cabflow.operators.trips import unify_services
 from cabflow.operators.zones import join_zone
 from cabflow.schemas import TIME_COLUMNS
+from cabflow.session import fresh_path
 from cabflow.sources.tables import read_table
 
 DEFAULT_SINCE = "2020-01-01 00:00:00"
@@ -117,12 +118,20 @@ def hourly_revenue(trips: DataFrame, pickup_col: str,
                  F.count(F.lit(1)).alias("number_records")))
 
 
+def stored_report(report: DataFrame, path: str) -> DataFrame:
+    """The report written to a new Parquet folder and read back from it."""
+    report.write.parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
 def hourly_zone_revenue(spark: SparkSession, base_dir: str, service: str = "green",
-                        since: str = DEFAULT_SINCE) -> DataFrame:
+                        since: str = DEFAULT_SINCE, path: str | None = None) -> DataFrame:
+    """Write one service's hourly revenue report as Parquet and return it."""
     if service not in ("green", "yellow"):
         raise ValueError(f"unknown cab service {service!r}")
     trips = read_table(spark, base_dir, f"{service}_trips")
-    return hourly_revenue(trips, TIME_COLUMNS[service][0], since)
+    return stored_report(hourly_revenue(trips, TIME_COLUMNS[service][0], since),
+                         path or fresh_path(spark, f"{service}-revenue"))
 
 
 def keyed_reduce(trips: DataFrame, pickup_col: str,
@@ -163,9 +172,11 @@ def side_by_side(green: DataFrame, yellow: DataFrame,
 
 
 def revenue_side_by_side(spark: SparkSession, base_dir: str,
-                         since: str = DEFAULT_SINCE) -> DataFrame:
-    return side_by_side(read_table(spark, base_dir, "green_trips"),
-                        read_table(spark, base_dir, "yellow_trips"), since)
+                         since: str = DEFAULT_SINCE, path: str | None = None) -> DataFrame:
+    """Write both services' hourly revenue as one Parquet report and return it."""
+    return stored_report(side_by_side(read_table(spark, base_dir, "green_trips"),
+                                      read_table(spark, base_dir, "yellow_trips"), since),
+                         path or fresh_path(spark, "revenue-side-by-side"))
 
 
 def with_zone_names(report: DataFrame, zones: DataFrame) -> DataFrame:
@@ -180,10 +191,12 @@ def with_zone_names(report: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def revenue_with_zones(spark: SparkSession, base_dir: str,
-                       since: str = DEFAULT_SINCE) -> DataFrame:
+                       since: str = DEFAULT_SINCE, path: str | None = None) -> DataFrame:
+    """Write the report with zone names as Parquet and return it."""
     report = side_by_side(read_table(spark, base_dir, "green_trips"),
                           read_table(spark, base_dir, "yellow_trips"), since)
-    return with_zone_names(report, read_table(spark, base_dir, "taxi_zones"))
+    return stored_report(with_zone_names(report, read_table(spark, base_dir, "taxi_zones")),
+                         path or fresh_path(spark, "revenue-with-zones"))
 
 
 def borough_revenue(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:

@@ -67,6 +67,21 @@ def test_create_table_statement(spark, lines_dir, files):
     assert ddl.startswith('CREATE TABLE "yellow_sample"') and '"VendorID" INT' in ddl
 
 
+def test_statement_and_typed_rows_are_stored(spark, lines_dir, files, scratch):
+    types = ingest.schema_profile(spark, lines_dir, n=20, table="rides", path=f"{scratch}/profile")
+    statement = "\n".join(r[0] for r in spark.read.text(f"{scratch}/profile/statement").collect())
+    assert statement == ingest.create_table_statement(types, "rides")
+    name = next(f for f in sorted(files) if f.startswith("fhv"))
+    types = ingest.csv_scan_inferred(spark, lines_dir, name, f"{scratch}/scan").orderBy("position").collect()
+    rows = spark.read.parquet(f"{scratch}/scan/rows")
+    assert [t.upper().replace("LONG", "BIGINT") for _, t in rows.dtypes] == [r["data_type"] for r in types]
+    whole = [brute.fields(line) for n, line in files[name] if n > 1 and len(brute.fields(line)) == len(types)]
+    assert rows.count() == len(whole)
+    # No filled cell is lost to its column's type.
+    for i, column in enumerate(rows.columns):
+        assert rows.where(f"`{column}` is not null").count() == sum(cells[i] != "" for cells in whole)
+
+
 def test_strict_load_fails_fast(spark, lines_dir):
     from cabflow.sources.tables import read_table
     lines = read_table(spark, lines_dir, "monthly_csv_lines").filter("file_name like 'yellow%'")

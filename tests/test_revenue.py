@@ -58,7 +58,8 @@ def test_side_by_side_keeps_missing_side_null(spark):
 
 
 def test_revenue_scan_prunes_columns_and_pushes_filter(spark, small_dir):
-    plan = revenue.hourly_zone_revenue(spark, small_dir, "green")._jdf.queryExecution().executedPlan().toString()
+    green = spark.read.parquet(f"{small_dir}/green_trips.parquet")
+    plan = revenue.hourly_revenue(green, "lpep_pickup_datetime")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), GreaterThanOrEqual(lpep_pickup_datetime" in plan
     assert "ReadSchema: struct<lpep_pickup_datetime:timestamp,PULocationID:int,total_amount:double>" in plan
 
@@ -76,3 +77,10 @@ def test_revenue_job_writes_one_file_and_counts(spark, odd_dir, scratch):
     revenue.write_monthly_revenue(spark, green, yellow, warehouse_table="revenue_test", warehouse_location=loc)
     revenue.write_monthly_revenue(spark, green, yellow, warehouse_table="revenue_test", warehouse_location=loc)
     assert spark.table("revenue_test").count() == 2 * expected.count()
+
+
+@pytest.mark.parametrize("job", [revenue.hourly_zone_revenue, revenue.revenue_side_by_side, revenue.revenue_with_zones])
+def test_hourly_reports_are_written_as_parquet(spark, odd_dir, scratch, job):
+    report = job(spark, odd_dir, path=f"{scratch}/report")
+    stored = spark.read.parquet(f"{scratch}/report")
+    assert stored.schema == report.schema and spark_rows(stored) == spark_rows(report) and stored.count() > 0

@@ -68,7 +68,11 @@ def plan_of(df) -> str:
 
 
 def test_zone_lookups_are_broadcast(spark, small_dir):
-    for job in (revenue.revenue_with_zones, revenue.zone_pair_flows, questions.pickup_zone_frequency):
+    def hourly(spark, base):
+        green, yellow, zones = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("green_trips", "yellow_trips", "taxi_zones"))
+        return revenue.with_zone_names(revenue.side_by_side(green, yellow), zones)
+
+    for job in (hourly, revenue.zone_pair_flows, questions.pickup_zone_frequency):
         plan = plan_of(job(spark, small_dir))
         assert "BroadcastHashJoin" in plan, job.__name__
         # The only shuffled join is the full outer join of the two services.
