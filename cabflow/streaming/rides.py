@@ -237,9 +237,13 @@ PAIR_COLUMNS = ["ride_offset", "pickup_offset", "ride_key AS key",
 
 
 def pair_rides_and_pickups(spark: SparkSession, rides: TopicLocation, pickups: TopicLocation,
-                           root: str) -> DataFrame:
-    pairs = interval_pairs(read_messages(spark, rides), read_messages(spark, pickups))
-    run_to_files(pairs.selectExpr(*PAIR_COLUMNS), f"{root}/pairs", f"{root}/checkpoint")
+                           root: str, max_files_per_trigger: int | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Write the pairs of both topics to ``<root>/pairs``; a restart with the
+    same root also finds pairs with messages that an earlier run read."""
+    pairs = interval_pairs(*(read_messages(spark, topic, max_files_per_trigger=max_files_per_trigger)
+                             for topic in (rides, pickups)))
+    run_to_files(pairs.selectExpr(*PAIR_COLUMNS), f"{root}/pairs", f"{root}/checkpoint", trigger)
     return read_output(spark, f"{root}/pairs", "ride_offset long, pickup_offset long, key string, "
                        "ride_record_time timestamp, pickup_record_time timestamp")
 

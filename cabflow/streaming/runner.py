@@ -42,12 +42,12 @@ def query_settings(spark, settings: dict[str, str] = QUERY_SETTINGS):
                 spark.conf.set(k, v)
 
 
-def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
+def run_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Append-mode stream into a Parquet folder (exactly-once file sink)."""
     with query_settings(stream.sparkSession):
         query = (stream.writeStream.format("parquet").option("path", path)
                  .option("checkpointLocation", checkpoint).outputMode("append")
-                 .trigger(availableNow=True).start())
+                 .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
 
 

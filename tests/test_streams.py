@@ -301,3 +301,27 @@ def test_byte_topic_offsets_go_on(spark, scratch):
     for _ in range(2):
         publish_bytes(message, where)
     assert sorted(r["msg_offset"] for r in read_bytes(spark, where).collect()) == [0, 1]
+
+
+def test_pairs_across_micro_batches_and_a_restart(spark, scratch):
+    # Made-up messages in time order: a ride every 4 and a pickup every 7 minutes, in two zones.
+    import datetime
+
+    from cabflow.schemas import MESSAGE_DDL
+    start, topics = datetime.datetime(2022, 1, 1), {"rides": (4, '{"VendorID": "1"}'), "pickups": (7, '{"PULocationID": %d}')}
+    sent = {name: [(i * step, i % 2) for i in range(240 // step)] for name, (step, _) in topics.items()}
+
+    def send(first, last):
+        """Append the messages of these minutes to both topics, an hour per file."""
+        for hour in range(first, last):
+            for name, (_, value) in topics.items():
+                rows = [(i, 0, start + datetime.timedelta(minutes=m), str(zone), value % zone if "%" in value else value)
+                        for i, (m, zone) in enumerate(sent[name]) if m // 60 == hour]
+                spark.createDataFrame(rows, MESSAGE_DDL).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+
+    for hours in ((0, 2), (2, 4)):
+        send(*hours)
+        found = rides.pair_rides_and_pickups(spark, TopicLocation(path=f"{scratch}/rides"), TopicLocation(path=f"{scratch}/pickups"),
+                                             f"{scratch}/job", max_files_per_trigger=1)
+    assert sorted((r["ride_offset"], r["pickup_offset"]) for r in found.collect()) == [
+        (i, j) for i, (a, x) in enumerate(sent["rides"]) for j, (b, y) in enumerate(sent["pickups"]) if x == y and abs(a - b) <= 20]
