@@ -21,6 +21,7 @@ from cabflow.llm.byte_bpe import LETTER, byte_classes
 from cabflow.sources.tables import read_table
 
 TEXTS_PER_LANGUAGE = 200  # about so many labelled texts are fitted, drawn by a hash of their id
+TEXT_CHARS = 20_000  # of a longer one, a piece of this length from a place drawn by hash
 SEQUENCES, SEQUENCE_WORDS = 1200, 30
 BITS = 16
 UNKNOWN = "und"
@@ -37,7 +38,7 @@ def word_features(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
         head = np.minimum(lengths, size)
         place += [slot(spans.prefix_bytes(data, starts, head), kind), slot(spans.prefix_bytes(data, starts + lengths - head, head), kind + 2)]
         owner += [word, word]
-    grams = np.maximum(np.minimum(lengths, 64) - 2, 0)  # n-grams of a longer word's first 64 bytes; its ends count anyway
+    grams = np.maximum(lengths - 2, 0)
     at = spans.ragged(starts, grams)
     place.append(slot(spans.prefix_bytes(data, at, np.full(len(at), 3)), 6))
     owner.append(np.repeat(word, grams))
@@ -165,7 +166,10 @@ def labelled_sample(documents: DataFrame, training: Column) -> LanguageModel:
     if not counts:
         return fit([], [])
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, TEXTS_PER_LANGUAGE / n)))[F.col("lang")]
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text").toPandas()
+    space = 1 << 50  # steps of the draw, so that any number of texts can be thinned out
+    spare = F.greatest(F.length("text") - TEXT_CHARS, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit("piece")), spare) + 1).cast("int"), F.lit(TEXT_CHARS))
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(space)) < share * space).select("lang", piece.alias("text")).toPandas()
     return fit(drawn["text"].to_list(), drawn["lang"].to_list())
 
 

@@ -1,16 +1,19 @@
 """Main text of web pages through wrappers induced from pages of the same host.
 
-A few pages of each host are aligned by simple tree matching.  Text that stays the same at its
-place on all of them belongs to the site's template; the innermost container that holds all varying
-text outside menus, headers, footers, forms and the like is the content slot.  Every page of the
-host is then read by its wrapper: the blocks of the slot without template text and without such
-side parts.
+A few pages of each host are aligned by simple tree matching.  The innermost container that holds all
+varying text outside menus, headers, footers, forms and the like is the content slot.  Text that stays
+the same on all of them, before the first or behind the last text that varies, belongs to the site's
+template; between varying texts, as a common subheading, it is part of the article.  Every page of the
+host is then read by its wrapper: the blocks of the slot without the template's at either end and
+without such side parts.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,7 +28,8 @@ from cabflow.sources.tables import read_table
 SAMPLE_PAGES = 6  # pages aligned per host
 MIN_CONSTANT_PAGES = 4  # fewer different pages don't show what is template
 COPY_SHARE = 0.7  # two pages with so much of their words in common count as one
-MAX_DEPTH = 100  # deeper elements hang from the one at this depth
+MAX_DEPTH = 100  # what is nested deeper hangs from the element at this depth, in page order
+ENDS = 30  # differing children that are aligned from either end of an element
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SIDE_TAGS = set("head title nav footer aside form script style noscript template button select textarea iframe svg object dialog menu".split())
@@ -52,6 +56,13 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root")
         self.open = [self.root]
+        self.held = Counter()  # open elements by tag
+
+    def add(self, node: Node) -> None:
+        """Put a node into the open element; below the greatest depth, into the last one above it."""
+        if len(self.open) > MAX_DEPTH:
+            node.side = node.side or self.open[-1].side
+        self.open[:MAX_DEPTH][-1].children.append(node)
 
     def handle_starttag(self, tag, attrs):
         if tag in PARAGRAPH_ENDS:
@@ -59,11 +70,12 @@ class TreeBuilder(HTMLParser):
         if tag == "li":
             self.close_to("li", {"ul", "ol"})
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        inside = any(x.tag in ("article", "main") for x in self.open) if tag == "header" else True
+        inside = self.held["article"] + self.held["main"] > 0 if tag == "header" else True
         node = Node(tag, tag in SIDE_TAGS or not inside or tag not in ("html", "body", "article", "main") and bool(SIDE_WORDS.search(names)))
-        self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        self.add(node)
+        if tag not in VOID:
             self.open.append(node)
+            self.held[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -74,16 +86,22 @@ class TreeBuilder(HTMLParser):
         self.close_to(tag, set())
 
     def close_to(self, tag, walls):
+        if not self.held[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
+                self.held.subtract(x.tag for x in self.open[i:])
+                deep = any(x.tag in BLOCKS for x in self.open[max(i, MAX_DEPTH):])
                 del self.open[i:]
+                if deep:  # its text lies beside it, so the end of the block needs a mark
+                    self.add(Node("br"))
                 return
             if self.open[i].tag in walls:
                 return
 
     def handle_data(self, data):
         if self.open[-1].tag not in ("script", "style"):
-            self.open[-1].children.append(Node("#text", text=data))
+            self.add(Node("#text", text=data))
 
 
 def tree(html: str) -> Node:
@@ -100,6 +118,7 @@ def clean(text: str) -> str:
 def matched(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
     """Simple tree matching: the most nodes that can be paired in order, level by level.
 
+    Equal children are paired from both ends first; of those between, the outer ones are matched.
     With ``pairs`` the pairs of text nodes of that matching are collected.
     """
     if a.tag != b.tag:
@@ -108,7 +127,13 @@ def matched(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> i
         if pairs is not None:
             pairs.append((a, b))
         return 2 if a.text == b.text else 1
-    one, two = a.children, b.children
+    one, two, same = a.children, b.children, 0
+    for step in (1, -1):
+        equal = sum(1 for _ in itertools.takewhile(lambda x: x[0] == x[1], zip(one[::step], two[::step], strict=False)))
+        for x, y in zip(one[::step][:equal], two[::step][:equal], strict=True):
+            same += matched(x, y, pairs)
+        one, two = (x[equal:] if step > 0 else x[:len(x) - equal] for x in (one, two))
+    one, two = (x if len(x) <= 2 * ENDS else x[:ENDS] + x[-ENDS:] for x in (one, two))
     weight = [[matched(x, y) for y in two] for x in one] if pairs is None or len(one) * len(two) > 1 else [[1] * len(two)] * len(one)
     best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
     for i in range(len(one)):
@@ -124,15 +149,12 @@ def matched(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> i
             else:
                 i, j = i - 1, j - 1
                 matched(one[i], two[j], pairs)
-    return 1 + best[-1][-1]
-
+    return 1 + same + best[-1][-1]
 
-def trimmed(node: Node, most: int = 30) -> Node:
-    """A tree for alignment: of each element the first children only, without side parts.
 
-    Long articles repeat one kind of child; the site's frame lies before them or in other elements.
-    """
-    return Node(node.tag, node.side, node.text, [trimmed(x, most) for x in [x for x in node.children if not x.side][:most]])
+def visible(node: Node) -> Node:
+    """The tree without side parts."""
+    return Node(node.tag, node.side, node.text, [visible(x) for x in node.children if not x.side])
 
 
 def words_of(node: Node) -> set[str]:
@@ -150,64 +172,81 @@ def different(trees: list[Node]) -> list[Node]:
     return [page for page, _ in kept]
 
 
+def blocks(page: Node, slot: str) -> list[list[Node]]:
+    """The text nodes of each block inside the slot, in page order; an empty slot is the whole page."""
+    found: list[list[Node]] = [[]]
+
+    def walk(node: Node, path: str, inside: bool) -> None:
+        if node.side:
+            return
+        here = path if inside else f"{path}/{node.tag}"
+        inside = inside or here == slot or not slot
+        if node.tag == "#text":
+            if inside:
+                found[-1].append(node)
+            return
+        if node.tag in BLOCKS:
+            found.append([])
+        for child in node.children:
+            walk(child, here, inside)
+        if node.tag in BLOCKS:
+            found.append([])
+
+    walk(page, "", False)
+    return [x for x in found if text_of(x)]
+
+
+def text_of(block: list[Node]) -> str:
+    return clean("".join(x.text for x in block))
+
+
 def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: path of the content slot, and the template's texts."""
-    trees = [tree(x) for x in dict.fromkeys(pages)]
+    """The wrapper of a host: path of the content slot, and the template's blocks before and behind the content."""
+    trees = [visible(tree(x)) for x in dict.fromkeys(pages)]
     apart = different(trees) or trees[:1]
-    first, constant = trimmed(apart[0]), None
+    constant: set[int] | None = None
     for other in apart[1:]:
         pairs: list[tuple[Node, Node]] = []
-        matched(first, trimmed(other), pairs)
-        same = {id(a): clean(a.text) for a, b in pairs if clean(a.text) and clean(a.text) == clean(b.text)}
-        constant = same if constant is None else {k: v for k, v in constant.items() if k in same}
-    constant = constant if constant and len(apart) >= MIN_CONSTANT_PAGES else {}
+        matched(apart[0], other, pairs)
+        same = {id(a) for a, b in pairs if clean(a.text) == clean(b.text)}
+        constant = same if constant is None else constant & same
+    constant = constant if constant and len(apart) >= MIN_CONSTANT_PAGES else set()
+
+    def is_template(block: list[Node]) -> bool:
+        return all(id(x) in constant for x in block if clean(x.text))
+
+    every = blocks(apart[0], "")
+    before = [text_of(x) for x in itertools.takewhile(is_template, every)]
+    behind = [text_of(x) for x in itertools.takewhile(is_template, every[::-1])]
+    template = {*before, *behind}
     mass: dict[str, int] = {}
 
     def weigh(node: Node, path: str) -> int:
-        if node.side:
-            return 0
         here = f"{path}/{node.tag}"
-        total = len(clean(node.text)) * (clean(node.text) not in constant.values()) + sum(weigh(x, here) for x in node.children)
+        total = len(clean(node.text)) * (clean(node.text) not in template) + sum(weigh(x, here) for x in node.children)
         if node.tag in CONTAINERS:
             mass[here] = mass.get(here, 0) + total
         return total
 
     whole = sum(weigh(x, "") for x in trees)
     slots = [path for path, held in mass.items() if held == whole and whole]
-    return {"slot": max(slots, key=len, default=""), "template": sorted(set(constant.values()))}
+    return {"slot": max(slots, key=len, default=""), "before": before, "behind": behind}
 
 
 def main_text(html: str, wrapper: dict) -> str:
     """The blocks of the wrapper's slot, one per line; of the whole page if it has no such slot."""
-    template = set(wrapper["template"])
-
-    def blocks(slot: str) -> list[str]:
-        found, line = [], []
+    page = tree(html)
 
-        def walk(node: Node, path: str, inside: bool) -> None:
-            if node.side:
-                return
-            here = path if inside else f"{path}/{node.tag}"
-            inside = inside or here == slot or not slot
-            if node.tag == "#text":
-                if inside:
-                    line.append(node.text)
-                return
-            if node.tag in BLOCKS:
-                found.append("".join(line))
-                line.clear()
-            for child in node.children:
-                walk(child, here, inside)
-            if node.tag in BLOCKS:
-                found.append("".join(line))
-                line.clear()
-
-        walk(page, "", False)
-        found.append("".join(line))
-        return [x for x in map(clean, found) if x and x not in template]
+    def content(slot: str) -> list[str]:
+        found = [text_of(x) for x in blocks(page, slot)]
+        first, last = 0, len(found)
+        while first < last and found[first] in wrapper["before"]:
+            first += 1
+        while first < last and found[last - 1] in wrapper["behind"]:
+            last -= 1
+        return found[first:last]
 
-    page = tree(html)
-    return "\n".join(blocks(wrapper["slot"]) or blocks(""))
+    return "\n".join(content(wrapper["slot"]) or content(""))
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -236,7 +275,7 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def read(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        plain = {"slot": "", "template": []}
+        plain = {"slot": "", "before": [], "behind": []}
         return pd.Series([main_text(x or "", json.loads(w) if w else plain) for x, w in zip(html, wrapper, strict=True)])
 
     return joined.select("page_id", "url", read("html", "wrapper").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -153,6 +153,14 @@ def test_languages_of_mixed_words():
     assert found[2].max() < 0.7 and not found[3:].any()
 
 
+def test_whole_long_words_decide_the_language():
+    english, french = "the house with that nothing there other ", "le chien dans une maison avec toujours "
+    model = language_labels.fit([english * 30, french * 30], ["en", "fr"])
+    # Made up: French words joined by no-break spaces behind 64 English bytes are a single long word.
+    joined = (english * 2)[:64].replace(" ", "\u00a0") + (french * 12).replace(" ", "\u00a0")
+    assert model.text_probabilities(pa.array([joined]))[0].argmax() == model.labels.index("fr")
+
+
 def test_text_scores_and_base(docs, none):
     from pyspark.sql import functions as F
     rows = {r["doc_id"]: r for r in context_mixing.scored(docs, F.col("doc_id") != 3).collect()}
@@ -199,6 +207,21 @@ def test_title_and_lead_beside_a_long_body_are_kept():
     assert page_wrappers.main_text(page.format(3), wrapper).split("\n")[:2] == ["Title 3", "Lead 3"]
 
 
+def test_template_goes_only_from_the_ends_of_an_article():
+    # Made up: a subheading that all articles share, and a closing line behind many paragraphs.
+    page = ("<html><body><div>Our site</div><article><h1>Title{0} a{0}</h1><p>Lead{0} b{0}</p><h2>Summary</h2>" + "<p>text{0} c{0} d{0}</p>" * 35
+            + "<p>All rights <b>reserved</b></p></article></body></html>")
+    wrapper = page_wrappers.induce([page.format(i) for i in range(6)])
+    assert page_wrappers.main_text(page.format(9), wrapper).split("\n") == ["Title9 a9", "Lead9 b9", "Summary"] + ["text9 c9 d9"] * 35
+
+
+def test_deeply_nested_pages_keep_order_and_lose_side_parts():
+    # Made up: a page inside 120 elements.
+    page = "<div>" * 120 + "one <b>two</b> three<nav><ul><li>Menu</ul></nav><script>code()</script><p>four</p>five" + "</div>" * 120
+    plain = {"slot": "", "before": [], "behind": []}
+    assert page_wrappers.main_text(page, plain) == "one two three\nfour\nfive"
+
+
 def test_near_copies_on_one_site_keep_their_text():
     # Made up: one article in six versions that differ in a word.
     page = "<html><body><article><h1>Same title</h1><p>" + " ".join(f"word{i}" for i in range(40)) + "<p>version {0} of it</article></body></html>"
