@@ -1,9 +1,10 @@
 """Fetching monthly trip files by URL into the table of text lines.
 
 A Spark Python data source with one partition per file: each task opens its
-URL (``file://``, ``http://``, ``https://``), decompresses ``.gz`` files,
-retries a failed read up to three times and yields ``(file_name, line_no,
-line)`` rows.  The files are fetched by the executors in parallel; nothing
+URL (``file://``, ``http://``, ``https://``), decompresses ``.gz`` files and
+yields ``(file_name, line_no, line)`` rows while the file arrives, so a task
+holds little of it.  A failed read is tried up to three times and goes on
+behind the last line given.  The files are fetched by the executors in parallel; nothing
 passes through the driver.  The output feeds every job that reads
 ``monthly_csv_lines``.
 """
@@ -16,10 +17,12 @@ import itertools
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+ATTEMPTS = 3
 LINES_DDL = "file_name STRING, line_no BIGINT, line STRING"
 
 # Monthly file names: service, year and two-digit month.
@@ -38,16 +41,14 @@ class _FilePartition(InputPartition):
         self.url = url
 
 
-def _fetch(url: str, attempts: int = 3) -> bytes:
-    for attempt in range(1, attempts + 1):
-        try:
-            with urllib.request.urlopen(url, timeout=60) as response:
-                return response.read()
-        except Exception as failure:
-            if attempt == attempts or _is_missing(failure):
-                raise
-            time.sleep(attempt)
-    return b""
+def _lines(url: str) -> Iterator[str]:
+    """The lines of a file, unpacked while they arrive."""
+    with urllib.request.urlopen(url, timeout=60) as response:
+        data = gzip.GzipFile(fileobj=response) if url.endswith(".gz") else response
+        for line in io.TextIOWrapper(io.BufferedReader(data, 1 << 20), encoding="utf-8", newline="\n"):
+            yield line.removesuffix("\n")
+        if getattr(response, "length", None):  # bytes that were announced but never came
+            raise ConnectionError(f"{url} ended {response.length} bytes early")
 
 
 def _is_missing(failure: Exception) -> bool:
@@ -66,21 +67,21 @@ class _LineReader(DataSourceReader):
         return [_FilePartition(u) for u in self.urls]
 
     def read(self, partition):
-        url = partition.url
-        try:
-            data = _fetch(url)
-        except Exception as failure:
-            if self.skip_missing and _is_missing(failure):
+        url, done = partition.url, 0
+        name = url.rsplit("/", 1)[-1].removesuffix(".gz")
+        for attempt in range(1, ATTEMPTS + 1):
+            try:
+                # After a failure the file is read again, without the lines that were already given.
+                for number, line in itertools.islice(enumerate(_lines(url), start=1), done, None):
+                    yield name, number, line
+                    done = number
                 return
-            raise
-        if url.endswith(".gz"):
-            data = gzip.decompress(data)
-        name = url.rsplit("/", 1)[-1]
-        if name.endswith(".gz"):
-            name = name[:-3]
-        text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", newline="\n")
-        for number, line in enumerate(text, start=1):
-            yield (name, number, line[:-1] if line.endswith("\n") else line)
+            except Exception as failure:
+                if _is_missing(failure) and self.skip_missing and not done:
+                    return
+                if attempt == ATTEMPTS or _is_missing(failure):
+                    raise
+                time.sleep(attempt)
 
 
 class MonthlyFilesSource(DataSource):

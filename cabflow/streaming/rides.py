@@ -7,6 +7,8 @@ is a complete JSON object.  All jobs read a topic through
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,32 +116,49 @@ def ride_running_count(spark: SparkSession, base_dir: str, root: str | None = No
     return running_counts(spark, ride_topic(base_dir), root or fresh_path(spark, "ride-counts"))
 
 
+def tables_before(batch_id: int) -> list[int]:
+    """The micro-batches whose stored sums add up to everything before ``batch_id``, latest first.
+
+    The sums of micro-batch n - 1 cover the last ``n & -n`` micro-batches up to it, so that they are
+    few: one for each 1 in the binary form of ``batch_id``.
+    """
+    found = []
+    while batch_id:
+        found.append(batch_id - 1)
+        batch_id -= batch_id & -batch_id
+    return found
+
+
 def _count_updates_batch(root: str, segment: int):
     """foreachBatch step of the per-message running count.
 
     Within the micro-batch each message gets its rank among its key's
     messages (segmented by offset, so a hot key is spread over many tasks);
-    the key's total before the batch comes from the state table written by
-    the previous batch.  The batch then writes its updates and the new totals
-    under its own batch id: a replayed batch reads the same previous state and
-    rewrites the same output.
+    the key's total before the batch is the sum over a few tables of earlier
+    batches.  The batch then writes its updates and its own such table, most
+    often of its own keys only, under its batch id: a replayed batch reads the
+    same tables and rewrites the same output.
     """
+    def sums(spark: SparkSession, batch_id: int) -> DataFrame:
+        found = read_if_present(spark, f"{root}/sums/batch_id={batch_id}")
+        if found is None:
+            raise RuntimeError(f"the sums of micro-batch {batch_id} are gone from {root}/sums")
+        return found
+
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_if_present(spark, f"{root}/state/batch_id={batch_id - 1}")
-        if previous is None:
-            if batch_id:
-                raise RuntimeError(f"the totals of micro-batch {batch_id - 1} are gone from {root}/state")
-            previous = spark.createDataFrame([], "key string, total long")
+        tables = {i: sums(spark, i) for i in tables_before(batch_id)}
+        total = F.sum("rides").alias("rides")
+        none = spark.createDataFrame([], "key string, rides long")
+        before = reduce(DataFrame.unionByName, tables.values(), none).groupBy("key").agg(total)
         ranked = running_count(batch, "key", "msg_offset", "_rank", segment)
-        carry = small_side(previous.withColumnRenamed("total", "_carry"))
-        updates = ranked.join(carry, "key", "left").select(
+        updates = ranked.join(small_side(before.withColumnRenamed("rides", "_carry")), "key", "left").select(
             "msg_offset", "key", (F.col("_rank") + F.coalesce("_carry", F.lit(0))).alias("running_count"))
         updates.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
-        counts = batch.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-        totals = previous.join(counts, "key", "full_outer").select(
-            "key", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
-        totals.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+        first = batch_id + 1 - (batch_id + 1 & -(batch_id + 1))
+        own = batch.select("key", F.lit(1).cast("long").alias("rides"))
+        reduce(DataFrame.unionByName, [x for i, x in tables.items() if i >= first], own).groupBy("key").agg(total) \
+            .write.mode("overwrite").parquet(f"{root}/sums/batch_id={batch_id}")
     return each
 
 
@@ -147,8 +166,8 @@ def running_count_updates(spark: SparkSession, where: TopicLocation, root: str,
                           segment: int = DEFAULT_SEGMENT, max_files_per_trigger: int | None = None,
                           max_offsets_per_trigger: int | None = None) -> DataFrame:
     """One emitted count per counted message: the number of counted messages
-    with its key up to and including it.  State is one total per key, kept
-    as a table per micro-batch next to the stream's checkpoint."""
+    with its key up to and including it.  Sums per key are kept as a table per
+    micro-batch next to the stream's checkpoint."""
     rides = counted_rides(read_messages(spark, where, max_files_per_trigger=max_files_per_trigger,
                                         max_offsets_per_trigger=max_offsets_per_trigger)
                           ).select("msg_offset", "key")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import io
 import os
 
 from cabflow.plans import lake
+from cabflow.sources import remote_files
 from cabflow.sources.remote_files import monthly_urls, read_remote_lines
 from cabflow.sources.tables import read_table
 from tests.rows import spark_rows
@@ -29,3 +31,15 @@ def test_fetched_lines_equal_the_files(spark, odd_dir, scratch):
     report = {r["dataset"]: r["status"] for r in lake.land_months(
         fetched, os.path.join(scratch, "bucket"), ["yellow"], [2019], [7, 8]).collect()}
     assert report == {"yellow_tripdata_2019-07": "loaded", "yellow_tripdata_2019-08": "missing"}
+
+
+def test_a_broken_read_goes_on_behind_the_last_line(monkeypatch):
+    # Made up: a compressed file whose first transfer breaks off half-way.
+    lines = [f"{i},{i * 7919 % 10007}" for i in range(50_000)]
+    data = gzip.compress("\n".join(lines).encode())
+    transfers = [data[:len(data) // 2], data]
+    monkeypatch.setattr(remote_files.urllib.request, "urlopen", lambda url, timeout: io.BytesIO(transfers.pop(0)))
+    monkeypatch.setattr(remote_files.time, "sleep", lambda seconds: None)
+    reader = remote_files._LineReader(["http://a.example/x.csv.gz"], skip_missing=True)
+    found = list(reader.read(reader.partitions()[0]))
+    assert found == [("x.csv", i, line) for i, line in enumerate(lines, start=1)] and not transfers

@@ -325,3 +325,9 @@ def test_pairs_across_micro_batches_and_a_restart(spark, scratch):
                                              f"{scratch}/job", max_files_per_trigger=1)
     assert sorted((r["ride_offset"], r["pickup_offset"]) for r in found.collect()) == [
         (i, j) for i, (a, x) in enumerate(sent["rides"]) for j, (b, y) in enumerate(sent["pickups"]) if x == y and abs(a - b) <= 20]
+
+
+def test_stored_sums_cover_every_earlier_batch_once():
+    for batch in range(200):
+        covered = [i for n in (x + 1 for x in rides.tables_before(batch)) for i in range(n - (n & -n), n)]
+        assert sorted(covered) == list(range(batch))
