@@ -1,10 +1,11 @@
 """Phrases whose words occur together more often than by chance, mined by partitions (SON).
 
-The texts are mined shard by shard.  A phrase that is frequent in the whole corpus must reach the
-same share of the required count in at least one shard, so each shard is mined completely, level by
-level, with its count lowered in proportion to its size.  The union of what the shards find, held as
-a bitmap of hashes, is then counted exactly in a second pass; a hash that two phrases share only
-makes that pass count one phrase more.
+The corpus is dealt into a few shards of about the same size.  A phrase that is frequent in the whole
+corpus must reach its share of the required count in at least one shard, so each shard is mined
+completely with its count lowered in proportion.  A shard may be of any size: many tasks count the
+hashes of its phrases, and their counts are added up.  The union of what the shards find, held as a
+bitmap of hashes, is then counted exactly in a second pass; a hash that two phrases share only makes
+that pass count one phrase more.
 
 Phrases are runs of words between punctuation marks or line breaks, with A-Z lower-cased.
 """
@@ -16,15 +17,20 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm import spans
 from cabflow.sources.tables import read_table
 
-SHARD_BYTES = 12_000_000  # of text that is mined at once, at least
+SHARDS = 8
+PART_BYTES = 5_000_000  # of text whose phrases are counted at once, at least
 PHRASES = 1 << 16  # whose texts are written at once
+HELD_BYTES = 64_000_000  # of counted phrases that a task adds up before it sends them
 FILTER_BITS = 27
+CELL_BITS = 16, 34  # least and most; a shard's cells grow with the corpus in between
+BLOCK_BITS = 11, 21  # at least so many for the block of a cell, at most so many for its place in there
 LONGEST = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,12 +40,8 @@ AS_WORDS = spans.LOWER.copy()
 AS_WORDS[list(b".,;:!?")] = 32
 
 
-def shards(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
-    """The rows in tables of ``least`` to twice as many bytes of text, or a single longer text.
-
-    A small remainder would make a shard in which a few occurrences are frequent, so it joins the
-    one before it.  Only a task with less text has a smaller shard.
-    """
+def parts(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``least`` to twice as many bytes of text, or a single longer text."""
     held, sizes = [], []
     for batch in batches:
         for part in spans.slices(batch, "text", least // 4 + 1):
@@ -58,15 +60,15 @@ def text_size(rows: pa.RecordBatch | pa.Table) -> int:
 
 
 class Words:
-    """The words of a shard in order, and the phrases that they form."""
+    """The words of some texts in order, and the phrases that they form."""
 
-    def __init__(self, shard: pa.Table):
-        data, offsets = spans.text_bytes(shard.column("text"))
+    def __init__(self, texts: pa.Table):
+        data, offsets = spans.text_bytes(texts.column("text"))
         self.data = AS_WORDS[data]
         self.starts, self.lengths, self.rows = spans.words(self.data, offsets)
         # Both parts never fall, so two words have the same sum only if no end lies between them.
         self.run = np.searchsorted(np.flatnonzero(ENDS[data]), self.starts) + self.rows
-        language, at = spans.text_bytes(shard.column("lang"))
+        language, at = spans.text_bytes(texts.column("lang"))
         self.language = spans.span_hashes(language, at[:-1], np.diff(at))
 
     def phrases(self, keep: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -99,68 +101,138 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(at[::size].copy()), pa.py_buffer(out)).cast(pa.string())
 
 
-def slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of small numbers, then the next ones and so on, which compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+
 
+def numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-def locally_frequent(documents: DataFrame, support: int, shard_bytes: int) -> np.ndarray:
-    """A bitmap of the hashes of all phrases that are frequent in some shard."""
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def mine(batches):
-        for shard in shards(batches, shard_bytes):
-            least = -(-support * text_size(shard) // max(total, 1))
+def slot(cells: np.ndarray) -> np.ndarray:
+    """The place of each cell in the bitmap of candidates."""
+    return (spans.mixed(cells) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
-            def often(hashes: np.ndarray) -> np.ndarray:
-                _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
-                return count[kind] >= least
 
-            for _, _, hashes in Words(shard).phrases(often):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(slot(hashes)) + 1)], names=["slot"])
+def cell_bits(size: int, support: int) -> int:
+    """Enough for cells that rare phrases alone don't fill up to the required count."""
+    return min(max((16 * size // support).bit_length(), CELL_BITS[0]), CELL_BITS[1])
 
-    together = documents.coalesce(max(total // shard_bytes, 1))  # small partitions would make small shards
-    blocks = (together.mapInArrow(mine, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+
+def locally_frequent(documents: DataFrame, support: int, part_bytes: int, bits: int) -> np.ndarray:
+    """A bitmap of the cells of all phrases that are frequent in some shard."""
+    least = (support - 1) // SHARDS + 1  # one less in every shard is less than ``support`` in all
+    width = min(bits - BLOCK_BITS[0], BLOCK_BITS[1])
+    edges = np.arange((1 << bits - width) + 1, dtype=np.uint64) << np.uint64(width)
+
+    def count(batches):
+        """Counts by cell; a block's cells are sent as the gaps between them."""
+        task = TaskContext.get().partitionId()
+        for turn, part in enumerate(parts(batches, part_bytes)):
+            found = [hashes >> np.uint64(64 - bits) for _, _, hashes in Words(part).phrases(lambda x: np.ones(len(x), bool))]
+            if not found:
+                continue
+            cells = np.concatenate(found)
+            del found
+            cells.sort()
+            first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+            counts = planes(np.diff(np.append(first, len(cells))))
+            cells = cells[first]
+            ends = np.searchsorted(cells, edges)
+            filled = np.flatnonzero(np.diff(ends))
+            gaps = np.diff(cells, prepend=np.uint64(0))
+            gaps[ends[filled]] = cells[ends[filled]] - edges[filled]
+            gaps = planes(gaps)
+            spread = [(ends[i], ends[i + 1]) for i in filled]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(filled), pa.array(np.full(len(filled), (task + turn) % SHARDS)),
+                pa.array([gaps[:, a:b].tobytes() for a, b in spread], pa.binary()),
+                pa.array([counts[:, a:b].tobytes() for a, b in spread], pa.binary())], names=["block", "shard", "gaps", "counts"])
+
+    def frequent(batches):
+        """The bitmap's places of the cells that reach the count of a shard, and of the corpus with all that share them.
+
+        Equal blocks follow one another.
+        """
+        block, total = -1, np.zeros((SHARDS, 1 << width), np.uint32)
+
+        def often() -> pa.RecordBatch:
+            cells = np.flatnonzero((total >= least).any(0) & (total.sum(0) >= support)).astype(np.uint64) + (np.uint64(max(block, 0)) << np.uint64(width))
+            return pa.RecordBatch.from_arrays([pa.array(slot(cells) + 1)], names=["slot"])
+
+        for batch in batches:
+            for here, shard, gaps, counts in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if here != block:
+                    yield often()
+                    block = here
+                    total[:] = 0
+                total[shard, np.cumsum(numbers(gaps), dtype=np.int64)] += numbers(counts)
+        yield often()
+
+    counted = documents.mapInArrow(count, "block long, shard long, gaps binary, counts binary")
+    places = counted.repartition("block").sortWithinPartitions("block").mapInArrow(frequent, "slot long")
+    blocks = places.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for row in blocks.toLocalIterator():  # each row holds 4 KB of the bitmap, whose size is fixed
-        bits = np.frombuffer(row["bits"], np.uint8)
-        out[(row["block"] - 1) * len(bits):row["block"] * len(bits)] = bits
+        found = np.frombuffer(row["bits"], np.uint8)
+        out[(row["block"] - 1) * len(found):row["block"] * len(found)] = found
     return out
 
 
-def frequent_phrases(documents: DataFrame, support: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of (lang, phrase, count) with the counts of equal phrases added up, as far as they are held together."""
+    def total(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        return sums.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"]).to_batches(PHRASES)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            yield from total(held)
+            held, size = [], 0
+    if held:
+        yield from total(held)
+
+
+def frequent_phrases(documents: DataFrame, support: int, part_bytes: int = PART_BYTES) -> DataFrame:
     """(lang, phrase, count) of all phrases of 1 to ``LONGEST`` words that occur ``support`` times in their language.
 
     The empty phrase stands for all words of a language.
     """
     documents = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    candidates = documents.sparkSession.sparkContext.broadcast(locally_frequent(documents, support, shard_bytes))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = cell_bits(size, support)
+    candidates = documents.sparkSession.sparkContext.broadcast(locally_frequent(documents, support, part_bytes, bits))
 
-    def rows(words: Words, shard: pa.Table, first: np.ndarray, size: int, count: np.ndarray) -> pa.RecordBatch:
-        language = shard.column("lang").take(pa.array(words.rows[first])).combine_chunks()
+    def rows(words: Words, part: pa.Table, first: np.ndarray, size: int, count: np.ndarray) -> pa.RecordBatch:
+        language = part.column("lang").take(pa.array(words.rows[first])).combine_chunks()
         return pa.RecordBatch.from_arrays([language, words.texts(first, size), pa.array(count)], names=["lang", "phrase", "count"])
 
     def count(batches):
         def found(hashes: np.ndarray) -> np.ndarray:
-            at = slot(hashes)
+            at = slot(hashes >> np.uint64(64 - bits))
             return (candidates.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-        for shard in shards(batches, shard_bytes):
-            words = Words(shard)
+        for part in parts(batches, part_bytes):
+            words = Words(part)
             _, first, total = np.unique(words.language[words.rows], return_index=True, return_counts=True)
-            language = shard.column("lang").take(pa.array(words.rows[first])).combine_chunks()
+            language = part.column("lang").take(pa.array(words.rows[first])).combine_chunks()
             yield pa.RecordBatch.from_arrays([language, pa.array([""] * len(first)), pa.array(total)], names=["lang", "phrase", "count"])
             for size, at, hashes in words.phrases(found):
                 _, first, total = np.unique(hashes, return_index=True, return_counts=True)
                 for start in range(0, len(first), PHRASES):
-                    part = slice(start, start + PHRASES)
-                    yield rows(words, shard, at[first[part]], size, total[part])
+                    here = slice(start, start + PHRASES)
+                    yield rows(words, part, at[first[here]], size, total[here])
 
-    counted = documents.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    counted = documents.mapInArrow(lambda batches: added_up(count(batches)), "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counted.where((F.col("count") >= support) | (F.col("phrase") == ""))
 
 
-def collocations(documents: DataFrame, support: int = 100, most: int = 2000, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def collocations(documents: DataFrame, support: int = 100, most: int = 2000, part_bytes: int = PART_BYTES) -> DataFrame:
     """The ``most`` best phrases of 2 to 5 words of each language, by how much they exceed chance.
 
     ``documents`` has text and lang; a null text has no words, a null language is ``und``, and other
@@ -169,7 +241,7 @@ def collocations(documents: DataFrame, support: int = 100, most: int = 2000, sha
     down, and the lowest-scoring cut counts (the first of equal ones).  A phrase goes if a longer one
     around it is as frequent.  Equal scores rank by ``a``, then by the phrase's bytes.
     """
-    known = frequent_phrases(documents, support, shard_bytes).checkpoint()
+    known = frequent_phrases(documents, support, part_bytes).checkpoint()
     words = F.split("phrase", " ")
     phrases = known.where("phrase <> ''").withColumn("words", words)
     totals = known.where("phrase = ''").select("lang", F.col("count").alias("n"))

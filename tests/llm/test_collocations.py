@@ -44,14 +44,14 @@ def texts(seed):
     words = ["a", "B", "b", "été", "x y", "#1", "de", "en"]
     rows = [("".join(draw.choice(words) + draw.choice((" ", " ", "  ", "\t", ", ", ".", "\n", " \r\n")) for _ in range(draw.randrange(40))),
              draw.choice(("de", "en", None, "und"))) for _ in range(120)]
-    return rows + [(None, "de"), ("", None), (" .,; ", "en"), ("a b " * 300, "xx")] + [("b en de a", "de")] * 40
+    return rows + [(None, "de"), ("", None), (" .,; ", "en"), ("a b " * 300, "xx"), ("c d " * 2100, "yy")] + [("b en de a", "de")] * 40
 
 
-@pytest.mark.parametrize("seed,support,most,shard_bytes", [(1, 8, 2000, 16_000_000), (2, 8, 2000, 500), (3, 3, 20, 2000)])
-def test_matches_counting(spark, seed, support, most, shard_bytes):
+@pytest.mark.parametrize("seed,support,most,part_bytes", [(1, 8, 2000, 16_000_000), (2, 8, 2000, 500), (3, 3, 20, 2000), (4, 60, 2000, 500), (5, 2100, 2000, 500)])
+def test_matches_counting(spark, seed, support, most, part_bytes):
     rows = texts(seed)
     frame = spark.createDataFrame(rows, "text string, lang string").selectExpr("1 as count", "text", "lang", "2 as phrase")
-    assert sorted(map(tuple, collocations.collocations(frame.repartition(3), support, most, shard_bytes).collect())) == counted(rows, support, most)
+    assert sorted(map(tuple, collocations.collocations(frame.repartition(3), support, most, part_bytes).collect())) == counted(rows, support, most)
 
 
 def test_no_documents(spark):
