@@ -121,7 +121,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 30, rate: float = 0
     starts, lengths, rows = spans.words(data, offsets)
     hashes, one, kind = np.unique(spans.span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
     truth = np.array([labels.index(x) for x in languages], np.int64)[rows]
-    seen = np.bincount(kind * size + truth, minlength=len(hashes) * size).reshape(-1, size)
+    seen = np.bincount(kind * size + truth, minlength=len(hashes) * max(size, 1)).reshape(len(hashes), max(size, 1))
     known = np.flatnonzero((seen.sum(1) >= 5) & (seen.max(1) >= 0.9 * seen.sum(1)))
     model = LanguageModel(labels, np.zeros((1 << BITS, size)), np.zeros((size, size)), hashes[known], seen[known].argmax(1),
                           np.zeros((size + 1, size)))
