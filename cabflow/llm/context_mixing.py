@@ -7,15 +7,16 @@ prediction follows the last place in the same text that had the same four bytes
 model adapts to the text's language and subject.
 
 What followed each context is counted over all training texts, in tables of fixed size that tasks
-fill and Spark adds up.  A bounded sample of the texts, taken out of the counts for this, only teaches how far to trust
-them: the probability that each pair of counts stands for, the mixing weights, chosen by how much the
-longest contexts have seen, and a last table that corrects the mixed probability.
+fill and Spark adds up.  All training texts also teach how far to trust these counts, each bit with
+itself left out of them.  The probability that a pair of counts stands for follows from the tables
+alone.  In a second pass each task learns the mixing weights, chosen by how much the longest contexts
+have seen, and how often the mixed probability was right; Spark averages the tasks' weights.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,16 @@ from cabflow.llm import spans
 from cabflow.sources.tables import read_table
 
 FREQUENT = 1 << 17  # words that are broadcast
-SAMPLE_BYTES = 1_500_000  # of the texts that the mixing weights are learned on
-SAMPLE_PIECE = 20_000  # characters of a text that are drawn together
 ORDERS = (1, 2, 3, 5)  # bytes before; the two word contexts follow
 TABLES = len(ORDERS) + 2
 BITS = 22  # cells of each context's table, in lines of 16: one for each half byte that can follow
 BLOCK = 1 << 10  # cells that are sent and added up together
 LEVELS = 64  # to which each of two counts is rounded
 GATES = 4  # levels of what a context has seen, and of the repeat
-STREAM_BYTES = 1_000_000  # of texts whose stream is held at once
-PIECE = 1 << 15  # bytes scored at once, so that their arrays stay in the processor's cache
+STREAM_BYTES = 150_000  # of texts whose stream is made at once; few, so that its arrays stay in the processor's cache
+PIECE = 1 << 15  # bytes scored at once
+LESSON = 1 << 12  # bytes after which the weights are corrected
+RATE = 0.5  # of these corrections
 STEP = 16  # cells of the last table per unit of log odds
 FINE = 12  # steps per unit of log odds in the contexts' tables
 GATING = (TABLES - 1, TABLES - 3)  # contexts whose counts choose the weights
@@ -142,27 +143,49 @@ def add_counts(counts: np.ndarray, texts: Stream) -> None:
                 np.add.at(table, line + half, np.uint32(1))
 
 
-def states(table: np.ndarray) -> np.ndarray:
-    """By line and node of the half byte's tree: how often a 0 and a 1 followed, both rounded."""
-    out = np.zeros((len(table) >> 4, 16), np.uint16)
-    for start in range(0, len(out), 1 << 16):
-        here = table[start << 4:start + (1 << 16) << 4].reshape(-1, 16)
+def state_of(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """How often a 0 and a 1 followed, both rounded, as one number."""
+    most = np.maximum(np.maximum(zero, one) / 50_000, 1)  # larger counts keep their ratio
+    zeros, ones = (np.rint(np.log2(x / most + 1) * 4).astype(np.uint16) for x in (zero, one))
+    return zeros * LEVELS + ones
+
+
+def states(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By line and node of the half byte's tree, its state; and the log odds of a 1 that each state stands for.
+
+    Behind the 16 nodes follow their states with a 0 left out, then those with a 1 left out.  These
+    are what the counts said of each bit before it was added, so they tell what a state is worth.
+    """
+    zeros, ones = rounded_counts()
+    hits, total = (ones + 0.1) / (zeros + ones + 0.2) * 4, np.full(LEVELS**2, 4.0)
+    out = np.zeros((len(table) >> 4, 3, 16), np.uint16)
+    for start in range(0, len(out), 1 << 14):
+        part = out[start:start + (1 << 14)]
+        here = table[start << 4:start + (1 << 14) << 4].reshape(-1, 16)
         for depth in (3, 2, 1, 0):
             zero, one = here[:, ::2], here[:, 1::2]
             here = zero + one
-            most = np.maximum(np.maximum(zero, one) / 50_000, 1)  # larger counts keep their ratio
-            level = [np.rint(np.log2(x / most + 1) * 4).astype(np.uint16) for x in (zero, one)]
-            out[start:start + (1 << 16), 1 << depth:2 << depth] = level[0] * LEVELS + level[1]
-    return out
+            nodes = slice(1 << depth, 2 << depth)
+            part[:, 0, nodes] = state_of(zero, one)
+            part[:, 1, nodes] = without_zero = state_of(np.maximum(zero - 1, 0), one)
+            part[:, 2, nodes] = without_one = state_of(zero, np.maximum(one - 1, 0))
+            found = np.bincount(without_one.ravel(), one.ravel(), len(total))
+            hits += found
+            total += found + np.bincount(without_zero.ravel(), zero.ravel(), len(total))
+    return out.reshape(-1, 48), np.log(hits / (total - hits))
+
 
+def packed(state: np.ndarray, odds: np.ndarray, apart: bool) -> np.ndarray:
+    """By cell, the log odds of a 1 at each of its half byte's four bits, in steps of 1 / FINE, as one number.
 
-def packed(state: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """By cell, the log odds of a 1 at each of its half byte's four bits, in steps of 1 / FINE, as one number."""
+    With ``apart`` they are those without one occurrence of this half byte.
+    """
     value = np.rint(np.clip(odds * FINE, -127, 127)).astype(np.int8)
-    out = np.empty(state.size, np.uint32)
-    for start in range(0, len(state), 1 << 14):
-        line = value.take(state[start:start + (1 << 14)])
-        out[start << 4:start + (1 << 14) << 4] = line.take(NODES.ravel(), 1).view(np.uint32).ravel()
+    nodes = (NODES + 16 * (VALUES + 1) if apart else NODES).ravel()
+    out = np.empty(len(state) * 16, np.uint32)
+    for start in range(0, len(state), 1 << 12):
+        line = value.take(state[start:start + (1 << 12)])
+        out[start << 4:start + (1 << 12) << 4] = line.take(nodes, 1).view(np.uint32).ravel()
     return out
 
 
@@ -173,6 +196,14 @@ class Mixer:
     weights: np.ndarray  # by input, gate and bit
     last: np.ndarray  # by bit and cell of the mixed log odds, the log10 probability
 
+    def __getstate__(self) -> dict:
+        """What is sent to tasks: the tables of few texts are almost empty, so they are compressed."""
+        return self.__dict__ | {"odds": (self.odds.shape, pa.compress(self.odds, "lz4", asbytes=True))}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, odds = state["odds"]
+        self.__dict__ = state | {"odds": np.frombuffer(pa.decompress(odds, 4 * int(np.prod(shape)), "lz4"), np.uint32).reshape(shape)}
+
     def halves(self, texts: Stream, part: slice):
         """For either half of the bytes: the half, the gate, and the log odds of its bits by input."""
         byte, guess, trust = texts.byte[part].astype(np.int64), texts.guess[part], texts.trust[part]
@@ -210,70 +241,74 @@ def rounded_counts() -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(count, LEVELS), np.tile(count, LEVELS)
 
 
-SEEN = np.minimum(np.log2(sum(rounded_counts()) + 1) / 1.5, GATES - 1).astype(np.uint8)
-
-
 def cell_of(x: np.ndarray) -> np.ndarray:
     return (np.clip(x, -15, 15) * STEP + (15 * STEP + 0.5)).astype(np.int64)
 
 
-def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def learned_odds(state: np.ndarray, sample: Stream) -> np.ndarray:
-    """The log odds of a 1 that each state stood for in one context of the sample."""
-    zero, one = rounded_counts()
-    ones, total = (one + 0.1) / (zero + one + 0.2) * 4, np.full(LEVELS**2, 4.0)
-    for part in (slice(i, i + (1 << 18)) for i in range(0, len(sample.byte), 1 << 18)):
-        for low in (False, True):
-            half = sample.byte[part] & 15 if low else sample.byte[part] >> 4
-            found = state.take(sample.lines(part, low)[0][:, None] + NODES[half]).ravel()
-            total += np.bincount(found, minlength=len(total))
-            ones += np.bincount(found, VALUES[half].ravel(), len(total))
-    return np.log(ones / (total - ones))
+CELLS = 30 * STEP + 1
+SHARES = 1 / (1 + np.exp(15 - np.arange(CELLS) / STEP))  # of ones, by cell
+MISSES = np.concatenate([-SHARES, 1 - SHARES]).astype(np.float32)  # by bit and cell
 
 
-def fit(counts: np.ndarray, sample: Stream | None, rate: float = 0.02) -> Mixer:
-    """A model with these counts, which include the sample's; it learns on the sample what they are worth."""
-    zero, one = rounded_counts()
-    odds = np.tile(np.log((one + 0.1) / (zero + 0.1)), (TABLES, 1))
+def start_weights() -> np.ndarray:
     weights = np.full((TABLES + 1, GATES**3, 4), 0.3 / FINE, np.float32)
     weights[-1] *= np.arange(GATES**3)[:, None] // GATES**2
-    model = Mixer(np.empty(counts.shape, np.uint32), np.zeros((len(GATING), counts.shape[1] >> 4), np.uint8), weights, np.zeros((2, 30 * STEP + 1)))
-
-    def tell(i: int, state: np.ndarray) -> None:
-        model.odds[i] = packed(state, odds[i])
-        if i in GATING:
-            model.seen[GATING.index(i)] = SEEN[state[:, 1]]
-
-    centre = squash(np.arange(30 * STEP + 1) / STEP - 15)
-    hits, seen = 8 * centre, np.full(len(centre), 8.0)
-    if sample is not None and len(sample.byte):
-        for i, table in enumerate(counts):  # one at a time, to hold less
-            one_context = replace(sample, contexts=sample.contexts[i:i + 1])
-            own = np.zeros((1, len(table)), np.uint32)
-            add_counts(own, one_context)
-            state = states(np.maximum(table - own[0].astype(np.float32), 0))
-            odds[i] = learned_odds(state, one_context)
-            tell(i, state)
-        for turn in range(2):
-            for part in (slice(i, i + 4096) for i in range(0, len(sample.byte), 4096)):
-                for half, gate, inputs in model.halves(sample, part):
-                    x, bit = model.mixed(gate, inputs), VALUES[half]
-                    wrong, place = bit - squash(x), (gate[:, None] * 4 + np.arange(4)).ravel()
-                    slope = np.stack([np.bincount(place, (wrong * y).ravel(), GATES**3 * 4) for y in inputs])
-                    often = np.maximum(np.bincount(place, minlength=GATES**3 * 4), 30) ** 0.5
-                    weights += (rate / (1 + turn) / FINE**2 * slope / often).reshape(weights.shape).astype(np.float32)
-                    if turn:
-                        cell = cell_of(x).ravel()
-                        hits += np.bincount(cell, bit.ravel(), len(hits))
-                        seen += np.bincount(cell, minlength=len(hits))
+    return weights
+
+
+def untrained(counts: np.ndarray) -> tuple[Mixer, Mixer]:
+    """A model with these counts, and one that leaves each bit out of them; ``counts`` is overwritten."""
+    models = [Mixer(odds, np.zeros((len(GATING), counts.shape[1] >> 4), np.uint8), start_weights(), np.log10(np.stack([1 - SHARES, SHARES])))
+              for odds in (counts.view(np.uint32), np.empty(counts.shape, np.uint32))]
     for i, table in enumerate(counts):
-        tell(i, states(table))
-    share = hits / seen
+        state, odds = states(table)
+        seen = table.reshape(-1, 16).sum(1)
+        for apart, model in enumerate(models):
+            if i in GATING:
+                model.seen[GATING.index(i)] = np.minimum(np.log2(np.maximum(seen - apart, 0) + 1) / 1.5, GATES - 1)
+            model.odds[i] = packed(state, odds, bool(apart))
+    return models[0], models[1]
+
+
+class Lessons:
+    """Learns a model's mixing weights text by text, and adds up what they were."""
+
+    def __init__(self, model: Mixer):
+        self.model = Mixer(model.odds, model.seen, model.weights.copy(), model.last)
+        self.weights = np.zeros(model.weights.shape)  # times how often each was used
+        self.used = np.zeros(GATES**3)
+        self.cells = np.zeros(2 * CELLS)  # by bit and cell of the mixed log odds
+
+    def learn(self, texts: Stream) -> None:
+        for start in range(0, len(texts.byte), LESSON):
+            for half, gate, inputs in self.model.halves(texts, slice(start, start + LESSON)):
+                cell = cell_of(self.model.mixed(gate, inputs)) + (VALUES * CELLS).take(half, 0)
+                self.cells += np.bincount(cell.ravel(), minlength=2 * CELLS)
+                miss = MISSES.take(cell)
+                slopes = np.empty((len(inputs), len(gate), 4), np.float32)
+                for slope, value in zip(slopes, inputs, strict=True):
+                    np.multiply(miss, value, out=slope)
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
+                used = np.bincount(gate, minlength=GATES**3)
+                found = np.flatnonzero(used)
+                slope = np.add.reduceat(slopes.take(order, 1), (np.cumsum(used) - used)[found], 1)
+                often = used[found][:, None] + 300  # few bits teach less
+                self.model.weights[:, found] += (RATE / FINE**2 * slope / often).astype(np.float32)
+                self.weights += self.model.weights * used[:, None]
+                self.used += used
+
+    def totals(self) -> np.ndarray:
+        return np.concatenate([self.used, self.cells, self.weights.ravel()])
+
+
+def train(model: Mixer, totals: np.ndarray) -> None:
+    """Give a model the average weights of all lessons, and the probabilities that they found."""
+    used, cells, weights = np.split(totals, [GATES**3, GATES**3 + 2 * CELLS])
+    weights = weights.reshape(model.weights.shape) / np.maximum(used, 1)[:, None]
+    model.weights = np.where(used[:, None] > 0, weights, model.weights).astype(np.float32)
+    zeros, ones = cells.reshape(2, -1)
+    share = (ones + 8 * SHARES) / (zeros + ones + 8)
     model.last = np.log10(np.stack([1 - share, share]))
-    return model
 
 
 def lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -313,6 +348,26 @@ def counted(documents: DataFrame) -> np.ndarray:
     return out
 
 
+def lessons(documents: DataFrame, model: Mixer) -> np.ndarray:
+    """The totals of the lessons that tasks take from all the texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches):
+        course = Lessons(shared.value)
+        for batch in batches:
+            for part in spans.slices(batch, "text", STREAM_BYTES):
+                course.learn(stream(*lowered(part.column("text"))))
+        totals = course.totals()
+        place = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(totals[place])], names=["place", "total"])
+
+    found = documents.select("text").mapInArrow(learn, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toPandas()
+    shared.destroy(blocking=True)
+    out = np.zeros(len(Lessons(model).totals()))
+    out[found["place"].to_numpy(np.int64)] = found["total"]
+    return out
+
+
 def vocabulary(documents: DataFrame) -> DataFrame:
     """(hash, count) of all words of the texts."""
     schema = StructType([StructField("hash", LongType()), StructField("count", LongType())])
@@ -341,15 +396,11 @@ def most_frequent(words: DataFrame, most: int) -> tuple[DataFrame, int]:
     return words.where(F.col("count") >= least if least else F.lit(False)), least or 1 << 62
 
 
-def drawn(training: DataFrame) -> Stream | None:
-    """A hashed sample of the texts' pieces of ``SAMPLE_PIECE`` characters, a quarter of them at most."""
-    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    part, space = min(SAMPLE_BYTES / max(size, 1), 0.25), 1 << 40
-    pieces = F.sequence(F.lit(0), F.floor(F.length("text") / SAMPLE_PIECE).cast("int"))
-    chosen = F.filter(pieces, lambda i: F.pmod(F.xxhash64("own", i), F.lit(space)) < int(space * part))
-    texts = training.where("text is not null").withColumn("own", F.xxhash64("doc_id", "text")).select(F.explode(F.transform(
-        chosen, lambda i: F.substring("text", i * SAMPLE_PIECE + 1, F.lit(SAMPLE_PIECE)))).alias("text")).toArrow().column("text")
-    return stream(*lowered(texts.take(pa.compute.sort_indices(texts)))) if len(texts) else None
+def learned(documents: DataFrame) -> Mixer:
+    """The model that all the texts teach."""
+    model, apart = untrained(counted(documents))
+    train(model, lessons(documents, apart))
+    return model
 
 
 def scored(documents: DataFrame, learn: Column) -> DataFrame:
@@ -365,7 +416,7 @@ def scored(documents: DataFrame, learn: Column) -> DataFrame:
     texts = training.count()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
     spark = documents.sparkSession
-    model = spark.sparkContext.broadcast(fit(counted(training), drawn(training)))
+    model = spark.sparkContext.broadcast(learned(training))
     frequent, least = most_frequent(known, FREQUENT)
     frequent = frequent.toPandas().sort_values("hash")
     table = spark.sparkContext.broadcast((frequent["hash"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))

@@ -190,6 +190,26 @@ def test_every_training_text_is_counted(spark):
     assert (counts[0].sum(1, dtype=float) == 2 * sum(len(x) + 1 for x in texts)).all()
 
 
+def test_every_training_text_teaches_the_weights(spark):
+    # Made up: each text has words of its own.
+    texts = [f"common {i:x}q{i * 7919:x}" for i in range(3000)]
+    frame = spark.createDataFrame([(x,) for x in texts] + [(None,)], "text string")
+    size = sum(len(x) + 1 for x in texts) + 1
+    model, apart = context_mixing.untrained(context_mixing.counted(frame))
+    for n in (1, 5):
+        used, cells, _ = np.split(context_mixing.lessons(frame.repartition(n), apart), [context_mixing.GATES**3, context_mixing.GATES**3 + 2 * context_mixing.CELLS])
+        assert (used.sum(), cells.sum()) == (2 * size, 8 * size)
+
+
+def test_a_bit_is_left_out_of_the_counts_that_it_teaches():
+    counts = np.zeros((context_mixing.TABLES, 1 << context_mixing.BITS), np.float32)
+    counts[:, 5], counts[:, 16 + 5], counts[:, 16 + 9] = 1, 40, 1
+    model, apart = context_mixing.untrained(counts)
+    odds = [x.odds[0][[5, 16 + 5, 16 + 9]].view(np.int8).reshape(3, 4) for x in (model, apart)]
+    assert len(set(odds[1][0])) == 1 < len(set(odds[0][0]))  # seen once: without it nothing tells its bits apart
+    assert odds[0][2, 0] < odds[1][2, 0] < 0  # 40 zeros without the only 1, which did follow them
+
+
 def test_main_text_of_pages(spark):
     # Made up: one site's pages with a menu, advert, repeated call and unclosed elements.
     page = ('<html><body><nav><a>Menu {0}</a></nav><div class="ad">Buy {0}</div><article><h1>Title&nbsp;{0}</h1><p>First  &amp; <b>bold{0}'
