@@ -36,7 +36,7 @@ BLOCK = 1 << 10  # cells that are sent and added up together
 LEVELS = 64  # to which each of two counts is rounded
 GATES = 4  # levels of what a context has seen, and of the repeat
 STREAM_BYTES = 150_000  # of texts whose stream is made at once; few, so that its arrays stay in the processor's cache
-PIECE = 1 << 15  # bytes scored at once
+PIECE = 1 << 14  # bytes scored at once
 LESSON = 1 << 12  # bytes after which the weights are corrected
 RATE = 0.5  # of these corrections
 STEP = 16  # cells of the last table per unit of log odds
@@ -49,11 +49,19 @@ SPACE, END, BEFORE = 32, 10, 8  # BEFORE: zero bytes ahead of each text
 ODD = 0x9E3779B97F4A7C15
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``ODD`` and their inverses."""
+    return tuple(np.cumprod(np.full(n, x, np.uint64)) for x in (ODD, pow(ODD, -1, 1 << 64)))
+
+
+POWERS, INVERSES = powers(2 * STREAM_BYTES)
+
+
 def guessed_sides() -> np.ndarray:
-    """By half byte and guess, 1 or -1 for each bit that the guess speaks about, packed; 0 for no guess."""
+    """By half byte and guess, 1 or -1 for each bit that the guess speaks about, packed."""
     agree = NODES[:, None] == NODES
     side = np.where(agree, VALUES * 2 - 1, 0) * FINE
-    return np.append(np.ascontiguousarray(side.astype(np.int8)).view(np.uint32).ravel(), np.uint32(0))
+    return np.ascontiguousarray(side.astype(np.int8)).view(np.uint32).ravel()
 
 
 SIDES = guessed_sides()
@@ -61,7 +69,7 @@ SIDES = guessed_sides()
 
 @dataclass
 class Stream:
-    """Texts as bytes to predict, with a line of each context's table for either half byte."""
+    """Texts as bytes to predict, each in two halves."""
 
     byte: np.ndarray
     row: np.ndarray
@@ -69,78 +77,86 @@ class Stream:
     guess: np.ndarray  # the byte that followed the same four bytes before
     trust: np.ndarray  # 0 without such a place, else 1 to 3 by how long the texts have agreed
 
-    def lines(self, part: slice, low: bool) -> np.ndarray:
-        """By context, the first cell of the line that counts the high or low half of the next byte."""
-        value = self.contexts[:, part]
-        if low:
-            value = (value + (self.byte[part] >> 4).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-            value ^= value >> np.uint64(32)
-        return (value * np.uint64(ODD) >> np.uint64(68 - BITS)).astype(np.int64) << 4
+    def cells(self, part: slice) -> np.ndarray:
+        """By context, the cells that count the high halves of the bytes, then those of the low halves."""
+        byte, value = self.byte[part], self.contexts[:, part]
+        low = value + ((byte >> 4).astype(np.uint64) + np.uint64(1))
+        low *= np.uint64(0xD6E8FEB86659FD93)
+        low ^= low >> np.uint64(32)
+        out = np.empty((len(value), 2 * len(byte)), np.int64)
+        for half, line, to in ((byte >> 4, value * np.uint64(ODD), out[:, :len(byte)]), (byte & 15, low * np.uint64(ODD), out[:, len(byte):])):
+            line >>= np.uint64(68 - BITS)
+            line <<= np.uint64(4)
+            line |= half
+            to[:] = line
+        return out
 
 
 def stream(data: np.ndarray, offsets: np.ndarray, guesses: bool = True) -> Stream:
     """The stream of texts whose A-Z are lower-cased; counting needs no ``guesses``."""
     starts, lengths, rows = spans.words(data, offsets)
-    count = np.bincount(rows, minlength=len(offsets) - 1)
-    empty = count == 0
-    size = BEFORE + empty + np.bincount(rows, lengths + 1, len(count)).astype(np.int64)
-    ends = np.cumsum(size)
-    text = np.zeros((ends[-1] if len(ends) else 0) + spans.PAD, np.uint8)
-    # Each word's place: after the words before it, their spaces, and what lies ahead of each text.
-    to = spans.offsets_of(lengths + 1)[:-1] + BEFORE * (rows + 1) + np.cumsum(empty)[rows]
-    text[spans.ragged(to, lengths)] = data[spans.ragged(starts, lengths)]
-    text[to + lengths] = SPACE
-    text[ends - 1] = END
-    n = len(text) - spans.PAD
-    real = np.ones(n, bool)
-    real[((ends - size)[:, None] + np.arange(BEFORE)).ravel()] = False
-    at = np.flatnonzero(real)
-    row = np.repeat(np.arange(len(size)), size - BEFORE)
-    before = spans.eight_bytes(text)[at - BEFORE]
-    contexts = np.empty((TABLES, len(at)), np.uint64)
+    empty = np.flatnonzero(np.bincount(rows, minlength=len(offsets) - 1) == 0)
+    if len(empty):  # these texts get an empty word
+        at = np.searchsorted(rows, empty)
+        starts, lengths, rows = np.insert(starts, at, 0), np.insert(lengths, at, 0), np.insert(rows, at, empty)
+    room = lengths + 1
+    ends = spans.offsets_of(room)
+    begin, n = ends[:-1], int(ends[-1])
+    first = np.append(True, rows[1:] != rows[:-1])[:len(rows)]
+    place = np.arange(n)
+    byte = data.take(np.repeat(starts - begin, room) + place)
+    byte[ends[1:] - 1] = SPACE
+    byte[begin[first][1:] - 1] = END
+    byte[n - 1:] = END
+    row = np.repeat(rows, room)
+    text = np.zeros(n + BEFORE * (len(offsets) - 1) + spans.PAD, np.uint8)
+    place += row * BEFORE
+    text[place + BEFORE] = byte
+    before = spans.eight_bytes(text).take(place)
+    contexts = np.empty((TABLES, n), np.uint64)
     for i, order in enumerate(ORDERS):
         contexts[i] = before >> np.uint64(64 - 8 * order)
     # Hashes of the bytes since a word's start, as differences of running sums.
-    power = np.cumprod(np.full(n + 1, ODD, np.uint64))
-    inverse = np.cumprod(np.full(n + 1, pow(ODD, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text[:n].astype(np.uint64) + np.uint64(1)) * power[:n])])
-    begin = np.sort(np.concatenate([to, (ends - size + BEFORE)[empty]]))
-    word = np.zeros(n, np.int64)
-    word[begin] = 1
-    word = np.cumsum(word)[at] - 1
-    last = np.maximum(np.concatenate([np.zeros(1, np.int64), begin])[:-1], (ends - size)[row[np.searchsorted(at, begin)]] + BEFORE - 1)
-    for i, first in enumerate((begin, last), len(ORDERS)):
-        first = first[word]
-        contexts[i] = (sums[at] - sums[first]) * inverse[first]
-    for i in range(TABLES):
-        contexts[i] = spans.mixed(contexts[i] + np.uint64(i << 56))
-    guess, trust = repeats(text, at, before >> np.uint64(32), row) if guesses else (np.zeros(0, np.int64),) * 2
-    return Stream(text[at], row, contexts, guess, trust)
-
-
-def repeats(text: np.ndarray, at: np.ndarray, context: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    power, inverse = (POWERS, INVERSES) if n <= len(POWERS) else powers(n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((byte + np.uint64(1)) * power[:n], out=sums[1:])
+    last = np.where(first, begin, np.append(0, begin)[:-1])
+    for i, since in enumerate((begin, last), len(ORDERS)):
+        contexts[i] = (sums[:-1] - np.repeat(sums[since], room)) * np.repeat(inverse[since], room)
+    alone = np.repeat(first, room)  # a text's first word follows a zero byte
+    contexts[-1, alone] = contexts[-1, alone] * np.uint64(ODD) + np.uint64(1)
+    for i, context in enumerate(contexts):
+        context[:] = spans.mixed(context + np.uint64(i << 56))
+    guess, trust = repeats(byte, before >> np.uint64(32), row) if guesses else (np.zeros(0, np.uint8),) * 2
+    return Stream(byte, row, contexts, guess, trust)
+
+
+def repeats(byte: np.ndarray, context: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, what followed the last equal context in its text, and how long both have agreed."""
-    n = len(at)
+    n = len(byte)
     bits = np.uint64(max(n, 1).bit_length())
-    key = np.sort(spans.mixed(context + row.astype(np.uint64) * np.uint64(ODD)) >> bits << bits | np.arange(n, dtype=np.uint64))
-    place = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    same = np.flatnonzero(key[1:] >> bits == key[:-1] >> bits)
-    found = np.full(n, -1)
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    key = (context + (row.astype(np.uint64) << np.uint64(32))) * np.uint64(ODD)
+    key ^= key >> np.uint64(32)
+    key *= np.uint64(ODD)
+    key &= ~low
+    key |= np.arange(n, dtype=np.uint64)
+    key.sort()
+    place = (key & low).astype(np.int64)
+    same = np.flatnonzero((key[1:] ^ key[:-1]) <= low)
+    found = np.full(n, -1, np.int32)
     found[place[same + 1]] = place[same]
-    trust = (found >= 0).astype(np.int64)
+    trust = (found >= 0).astype(np.uint8)
     for back in (4, 16):
         trust[back:] += (found[back:] >= back) & (found[back:] - found[:-back] == back)
-    return np.where(found >= 0, text[at[found]] if n else 0, 0).astype(np.int64), trust
+    return byte.take(found, mode="wrap") if n else byte, trust
 
 
 def add_counts(counts: np.ndarray, texts: Stream) -> None:
     """Count by context and cell which half bytes followed."""
-    for start in range(0, len(texts.byte), 1 << 20):
-        part = slice(start, start + (1 << 20))
-        for low in (False, True):
-            half = texts.byte[part] & 15 if low else texts.byte[part] >> 4
-            for table, line in zip(counts, texts.lines(part, low), strict=True):
-                np.add.at(table, line + half, np.uint32(1))
+    for start in range(0, len(texts.byte), PIECE):
+        for table, cells in zip(counts, texts.cells(slice(start, start + PIECE)), strict=True):
+            np.add.at(table, cells, np.uint32(1))
 
 
 def state_of(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -204,24 +220,24 @@ class Mixer:
         shape, odds = state["odds"]
         self.__dict__ = state | {"odds": np.frombuffer(pa.decompress(odds, 4 * int(np.prod(shape)), "lz4"), np.uint32).reshape(shape)}
 
-    def halves(self, texts: Stream, part: slice):
-        """For either half of the bytes: the half, the gate, and the log odds of its bits by input."""
-        byte, guess, trust = texts.byte[part].astype(np.int64), texts.guess[part], texts.trust[part]
-        for low in (False, True):
-            lines = texts.lines(part, low)
-            half, other = (byte & 15, guess & 15) if low else (byte >> 4, guess >> 4)
-            gate = np.where(byte >> 4 == guess >> 4, trust, 0) if low else trust
-            side = SIDES.take(np.where(gate > 0, half * 16 + other, 256))
-            for level, i in zip(self.seen, GATING, strict=True):
-                gate = gate * GATES + level.take(lines[i] >> 4)
-            found = [table.take(line + half) for table, line in zip(self.odds, lines, strict=True)]
-            yield half, gate, [x.view(np.int8).reshape(-1, 4) for x in (*found, side)]
+    def inputs(self, texts: Stream, part: slice) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Of the bytes' high halves, then their low halves: the half, the gate, and the log odds of its bits by input."""
+        byte, guess, trust = texts.byte[part], texts.guess[part], texts.trust[part]
+        cells = texts.cells(part)
+        gate = np.concatenate([trust, trust * (byte >> 4 == guess >> 4)])
+        side = SIDES.take(np.concatenate([byte & 240 | guess >> 4, byte << 4 | guess & 15])) * (gate > 0)
+        for level, i in zip(self.seen, GATING, strict=True):
+            gate = gate * np.uint8(GATES) + level.take(cells[i] >> 4, mode="wrap")
+        found = [table.take(cell, mode="wrap") for table, cell in zip(self.odds, cells, strict=True)]
+        return cells[0] & 15, gate, [x.view(np.int8).reshape(-1, 4) for x in (*found, side)]
 
     def mixed(self, gate: np.ndarray, inputs: list[np.ndarray]) -> np.ndarray:
         """The log odds of each bit."""
-        total = np.zeros((len(gate), 4), np.float32)
+        total, gate = np.zeros((len(gate), 4), np.float32), gate.astype(np.int64)
         for weight, value in zip(self.weights, inputs, strict=True):
-            total += weight.take(gate, 0) * value
+            part = weight.take(gate, 0, mode="wrap")
+            part *= value
+            total += part
         return total
 
     def scores(self, texts: Stream, rows: int) -> np.ndarray:
@@ -229,9 +245,9 @@ class Mixer:
         total = np.zeros(len(texts.byte))
         for start in range(0, len(total), PIECE):
             part = slice(start, start + PIECE)
-            for half, gate, inputs in self.halves(texts, part):
-                cell = cell_of(self.mixed(gate, inputs)) + (VALUES * self.last.shape[1]).take(half, 0)
-                total[part] += self.last.take(cell) @ np.ones(4)
+            half, gate, inputs = self.inputs(texts, part)
+            bits = self.last.take(cell_of(self.mixed(gate, inputs), half), mode="wrap") @ np.ones(4)
+            total[part] = bits.reshape(2, -1).sum(0)
         return np.bincount(texts.row, total, rows).astype(float)
 
 
@@ -241,13 +257,20 @@ def rounded_counts() -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(count, LEVELS), np.tile(count, LEVELS)
 
 
-def cell_of(x: np.ndarray) -> np.ndarray:
-    return (np.clip(x, -15, 15) * STEP + (15 * STEP + 0.5)).astype(np.int64)
-
-
 CELLS = 30 * STEP + 1
 SHARES = 1 / (1 + np.exp(15 - np.arange(CELLS) / STEP))  # of ones, by cell
 MISSES = np.concatenate([-SHARES, 1 - SHARES]).astype(np.float32)  # by bit and cell
+FIRST = VALUES * CELLS  # by half byte, the first cell of each of its bits
+
+
+def cell_of(odds: np.ndarray, half: np.ndarray) -> np.ndarray:
+    """The cells of mixed log odds, which are overwritten, and of the bits that followed."""
+    np.clip(odds, -15, 15, out=odds)
+    odds *= STEP
+    odds += 15 * STEP + 0.5
+    out = odds.astype(np.int64)
+    out += FIRST.take(half, 0, mode="wrap")
+    return out
 
 
 def start_weights() -> np.ndarray:
@@ -281,21 +304,26 @@ class Lessons:
 
     def learn(self, texts: Stream) -> None:
         for start in range(0, len(texts.byte), LESSON):
-            for half, gate, inputs in self.model.halves(texts, slice(start, start + LESSON)):
-                cell = cell_of(self.model.mixed(gate, inputs)) + (VALUES * CELLS).take(half, 0)
-                self.cells += np.bincount(cell.ravel(), minlength=2 * CELLS)
-                miss = MISSES.take(cell)
-                slopes = np.empty((len(inputs), len(gate), 4), np.float32)
-                for slope, value in zip(slopes, inputs, strict=True):
-                    np.multiply(miss, value, out=slope)
-                order = np.argsort(gate.astype(np.uint8), kind="stable")
-                used = np.bincount(gate, minlength=GATES**3)
-                found = np.flatnonzero(used)
-                slope = np.add.reduceat(slopes.take(order, 1), (np.cumsum(used) - used)[found], 1)
-                often = used[found][:, None] + 300  # few bits teach less
-                self.model.weights[:, found] += (RATE / FINE**2 * slope / often).astype(np.float32)
-                self.weights += self.model.weights * used[:, None]
-                self.used += used
+            found = self.model.inputs(texts, slice(start, start + LESSON))
+            size = len(found[0]) // 2
+            for part in (slice(size), slice(size, None)):
+                self.correct(found[0][part], found[1][part], [x[part] for x in found[2]])
+
+    def correct(self, half: np.ndarray, gate: np.ndarray, inputs: list[np.ndarray]) -> None:
+        order = np.argsort(gate, kind="stable")
+        half, gate = half[order], gate[order]
+        inputs = [x.view(np.uint32).ravel().take(order, mode="wrap").view(np.int8).reshape(-1, 4) for x in inputs]
+        cell = cell_of(self.model.mixed(gate, inputs), half)
+        self.cells += np.bincount(cell.ravel(), minlength=2 * CELLS)
+        miss = MISSES.take(cell, mode="wrap")
+        used = np.bincount(gate, minlength=GATES**3)
+        found = np.flatnonzero(used)
+        begin = (np.cumsum(used) - used)[found]
+        slope = np.stack([np.add.reduceat(miss * value, begin, 0) for value in inputs])
+        often = used[found][:, None] + 300  # few bits teach less
+        self.model.weights[:, found] += (RATE / FINE**2 * slope / often).astype(np.float32)
+        self.weights += self.model.weights * used[:, None]
+        self.used += used
 
     def totals(self) -> np.ndarray:
         return np.concatenate([self.used, self.cells, self.weights.ravel()])

@@ -190,6 +190,16 @@ def test_every_training_text_is_counted(spark):
     assert (counts[0].sum(1, dtype=float) == 2 * sum(len(x) + 1 for x in texts)).all()
 
 
+def test_stream_of_texts_with_and_without_words():
+    texts = context_mixing.stream(*context_mixing.lowered(pa.array([" Ab  abc", None, "ab\tabc ", " \n", "abcd abcd abcd"])))
+    assert texts.byte.tobytes() == b"ab abc\n" + b"\n" + b"ab abc\n" + b"\n" + b"abcd abcd abcd\n"
+    assert np.bincount(texts.row).tolist() == [7, 1, 7, 1, 15]
+    assert (texts.contexts[:, :7] == texts.contexts[:, 8:15]).all()  # nothing of the texts before
+    assert not texts.trust[:20].any() and (texts.trust[-6:] > 0).all() and texts.guess[-6:-1].tobytes() == b" abcd"
+    high, low = np.split(texts.cells(slice(None)) & 15, 2, axis=1)
+    assert (high * 16 + low == texts.byte).all()
+
+
 def test_every_training_text_teaches_the_weights(spark):
     # Made up: each text has words of its own.
     texts = [f"common {i:x}q{i * 7919:x}" for i in range(3000)]
