fleet_peak_per_day: follow moments only around each day's peak

Symptom: The query shuffled 249 MB for 0.07 GB of trips, because every pickup and drop-off was sent twice and every minute once.
Evidence: The three exchanges by moment, minute and day wrote 57, 109 and 84 MB; sorting all moments took half of the CPU time.
Fix: Count pickups and drop-offs per minute first, then follow single moments only in minutes that can hold the day's peak. The broadcast table has at most one row per service and hour of the calendar, however many trips there are. The trips are read twice.
Effect: at 1 GB of input CPU 740 -> 454 s, shuffle 1.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1993 -> 1382 s, shuffle 6.51 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 6.13 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 690 -> 463 s, shuffle 1.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -18,32 +18,25 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     drop-off is not after the pickup never is.  Days without a trip on the
     road have no row.
 
-    Every trip adds one at its pickup and takes one off at its drop-off.  The
-    changes are summed up per moment, followed within each minute, and the
-    minutes and days then only hand on how many trips are still on the road.
-    So no task sees more than one minute's moments, and a trip over many days
-    costs no more than a short one.
+    Every trip adds one at its pickup and takes one off at its drop-off.  These
+    changes are first counted per minute, which tells how many trips are on the
+    road as each minute begins and at most how many there can be within it.
+    Only minutes that may hold the day's peak are then followed moment by
+    moment.  A trip over many days costs no more than a short one.
     """
     driven = trips.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
     changes = driven.select("service", F.inline(F.array(
         F.struct(F.col("pickup_datetime").alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col("dropoff_datetime").alias("moment"), F.lit(-1).alias("change")))))
-    moments = (changes.groupBy("service", "moment").agg(F.sum("change").alias("change"))
-               .withColumn("minute", F.date_trunc("minute", "moment")))
 
     # The earliest of equally high moments has the largest ``sooner``.
-    within = Window.partitionBy("service", "minute").orderBy("moment")
-    minutes = (moments.withColumn("level", F.sum("change").over(within))
-               .groupBy("service", "minute")
-               .agg(F.sum("change").alias("change"), F.min("moment").alias("first"),
-                    F.max(F.struct("level", (-F.unix_micros("moment")).alias("sooner"))).alias("top"))
-               .withColumn("day", F.to_date("minute")))
-
-    before = _sum_before("change", Window.partitionBy("service", "day").orderBy("minute"))
-    days = (minutes.withColumn("before", before)
+    within = Window.partitionBy("service", "hour").orderBy("moment")
+    days = (_near_peaks(changes)
+            .groupBy("service", "day", "total", "hour", "before", "moment").agg(F.sum("change").alias("change"))
+            .withColumn("level", F.col("before") + F.sum("change").over(within))
             .groupBy("service", "day")
-            .agg(F.sum("change").alias("change"), F.min("first").alias("first"),
-                 F.max(F.struct((F.col("before") + F.col("top.level")).alias("level"), "top.sooner")).alias("top")))
+            .agg(F.max("total").alias("change"), F.min("moment").alias("first"),
+                 F.max(F.struct("level", (-F.unix_micros("moment")).alias("sooner"))).alias("top")))
 
     by_day = Window.partitionBy("service").orderBy("day")  # one row per day
     midnight = F.col("day").cast("timestamp")
@@ -63,6 +56,29 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
             .filter(F.col("peak_trips") > 0))
 
 
+def _near_peaks(changes: DataFrame) -> DataFrame:
+    """The changes of each service around the minutes that may hold a day's peak.
+
+    ``total`` is the sum of the whole day's changes and ``before`` that of the
+    day's changes before the first one returned for the ``hour``.  If no moment
+    of a day exceeds its midnight, the day's first change is returned too.
+    """
+    day = Window.partitionBy("service", "day")
+    minutes = (changes.groupBy("service", F.date_trunc("minute", "moment").alias("minute"))
+               .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups"))
+               .withColumn("day", F.to_date("minute"))
+               .withColumn("before", _sum_before("change", day.orderBy("minute")))
+               .withColumns({"total": F.sum("change").over(day),
+                             "reached": F.max(F.col("before") + F.col("change")).over(day)}))
+    # One row per hour at most, so their number depends on the days, not on the trips.
+    spans = (minutes.filter(F.col("before") + F.col("pickups") >= F.col("reached"))
+             .groupBy(F.col("service").alias("of"), "day", "total", F.date_trunc("hour", "minute").alias("hour"))
+             .agg(F.min("minute").alias("begin"), F.max("minute").alias("last"), F.min_by("before", "minute").alias("before")))
+    return changes.join(F.broadcast(spans), (
+        F.col("service").eqNullSafe(F.col("of")) & (F.date_trunc("hour", "moment") == F.col("hour"))
+        & F.date_trunc("minute", "moment").between(F.col("begin"), F.col("last")))).drop("of")
+
+
 def _sum_before(column: str, window) -> "F.Column":
     return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 

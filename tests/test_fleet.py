@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.plans import fleet
 from tests.rows import assert_same_rows, duckdb_rows, spark_rows
@@ -54,3 +55,21 @@ def test_matches_counting_at_every_moment(spark, seed):
             expected[(DAY + dt.timedelta(days=day)).date()] = (most, DAY + dt.timedelta(minutes=min(m for m in moments if level[m] == most)))
     found = fleet.daily_peaks(trips(spark, minutes(*pairs)))
     assert {r["day"]: (r["peak_trips"], r["peak_time"]) for r in found.collect()} == expected
+
+
+def test_only_minutes_near_a_peak_are_followed(spark):
+    # Every ten minutes a trip of five; two more trips overlap at noon.
+    rows = trips(spark, minutes(*((a, a + 5) for a in range(0, 1440, 10)), (721, 724), (722, 723)))
+    changes = rows.select("service", F.explode(F.array(
+        F.struct(F.col("pickup_datetime").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff_datetime").alias("moment"), F.lit(-1).alias("change")))).alias("x")).select("service", "x.*")
+    near = {r["moment"] for r in fleet._near_peaks(changes).collect()}
+    assert near == {DAY + dt.timedelta(minutes=m) for m in (722, 723)}
+    assert [(r["peak_trips"], r["peak_time"]) for r in fleet.daily_peaks(rows).collect()] == [(3, DAY + dt.timedelta(minutes=722))]
+
+
+def test_trips_of_unknown_service_and_time(spark):
+    at, end = minutes((10, 20))[0]
+    rows = [(None, at, end), (None, at, end), ("fhv", at, end), ("fhv", None, end), ("fhv", at, None)]
+    found = fleet.daily_peaks(spark.createDataFrame(rows, "service string, pickup_datetime timestamp, dropoff_datetime timestamp"))
+    assert {(r["service"], r["peak_trips"], r["peak_time"]) for r in found.collect()} == {(None, 2, at), ("fhv", 1, at)}
