op1_embedding_dedup: send vectors to fewer cells, and only once

Symptom: Shuffle and CPU time grew faster than the number of vectors: 61 MB for 10,256 vectors, 646 MB for 51,282.
Evidence: Each of the 51,282 vectors was sent to some 17 cells, in double precision and twice: once to learn the size of its cell, once to be compared. Cells of more than 4,000 rows sent all their visitors to every block.
Fix: Count cells without moving vectors and broadcast the counts if they are few. Aim at 512 vectors a cell instead of 64, since comparing is much cheaper than sending. Keep single precision where the column has it, and send a visitor only to blocks with residents.
Effect: at 0.6 GB of input CPU 294 -> 299 s, shuffle 0.62 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 67 MB; at 6 GB of input CPU 2510 -> 827 s, shuffle 66.06 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 604 -> 113 MB; with hot keys, at 0.6 GB of input CPU 375 -> 287 s, shuffle 0.52 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 40 MB.

@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from cabflow.llm import spans
 from cabflow.llm.components import connected
 from cabflow.llm.shingle_join import Groups
+from cabflow.operators.zones import small_side
 from cabflow.sources.tables import read_table
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted to
-CELL_VECTORS = 64  # vectors per cell aimed at
+CELL_VECTORS = 512  # vectors per cell aimed at; sending a vector to one more cell costs more than comparing it with so many
 MAX_CODEWORDS = 256
 BLOCK_ROWS = 4_000  # a larger cell is compared in blocks of this size
 
 
-def unit_vectors(rows: pd.Series) -> np.ndarray:
-    """Binary vectors of one length as rows of length 1, in double precision."""
-    values = np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1)
+def unit_vectors(values: np.ndarray) -> np.ndarray:
+    """Vectors as rows of length 1, in double precision."""
+    values = values.astype(np.float64)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
@@ -111,11 +112,11 @@ def fit(sample: np.ndarray, vectors: int, cosine: float, recall: float) -> Index
     return index
 
 
-def compare(unit: pd.DataFrame, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Link counts of a unit's vectors, and pairs that connect the linked ones."""
+def compare(unit: pd.DataFrame, cosine: float, number: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Link counts of a unit's vectors, whose components are ``number``, and pairs that connect the linked ones."""
     home, block, row = unit["home"].to_numpy(), unit["block"].to_numpy(), unit["row"].to_numpy()
     same_block = unit["low"].iat[0] == unit["high"].iat[0]
-    vectors = unit_vectors(unit["vector"])
+    vectors = unit_vectors(np.frombuffer(b"".join(unit["vector"]), number).reshape(len(unit), -1))
     settled, counts = np.flatnonzero(home), np.zeros(len(unit), np.int64)
     groups, pairs = Groups(len(unit)), []
     for part in np.array_split(np.arange(len(unit)), len(unit) * len(settled) // 20_000_000 + 1):
@@ -136,6 +137,19 @@ def compare(unit: pd.DataFrame, cosine: float) -> tuple[np.ndarray, np.ndarray,
     return row[found], counts[found], a, b
 
 
+def in_blocks(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each vector of a cell once for every two blocks of the cell, ``low`` and ``high``, that must be compared.
+
+    Visitors only meet residents, so a cell with few residents sends each visitor to one block.
+    """
+    blocks = sizes.select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("all"), F.ceil(F.col("residents") / BLOCK_ROWS).alias("settled"))
+    own = F.when(F.col("home"), F.col("settled")).otherwise(F.col("all"))
+    others = F.when(F.col("home"), F.col("all")).otherwise(F.col("settled"))
+    return placed.join(small_side(blocks), "cell").select(
+        *placed.columns, F.pmod(F.xxhash64("row"), own).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("other")).select(
+        *placed.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def linked_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.999,
                    key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Each row's key with n_links, component_id (smallest key reachable by links) and kept.
@@ -144,43 +158,49 @@ def linked_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float =
     non-finite component.  Repeated rows count as vectors of their own.
     """
     values = F.col(vector).cast("array<double>")
+    single = embeddings.select(vector).dtypes[0][1] == "array<float>"
+    number = np.float32 if single else np.float64
     sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(values, lambda x: x != 0), F.lit(False))
-    rows = embeddings.select(F.col(key), F.when(sound, values).alias("vector")).withColumn(
+    rows = embeddings.select(F.col(key), F.when(sound, F.col(vector) if single else values).alias("vector")).withColumn(
         "row", F.monotonically_increasing_id()).checkpoint()
     usable = rows.where("vector is not null").select("row", "vector", F.size("vector").alias("size"))
     indexes = {}
-    for kind in usable.groupBy("size").count().orderBy(F.desc("count")).limit(8).collect():
-        drawn = usable.where(F.col("size") == kind["size"]).orderBy(F.xxhash64("row")).limit(SAMPLE).select("vector").toPandas()
-        sample = np.array(drawn["vector"].to_list())
-        indexes[kind["size"]] = fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), kind["count"], cosine, recall)
+    for length in usable.groupBy("size").count().orderBy(F.desc("count")).limit(8).collect():
+        drawn = usable.where(F.col("size") == length["size"]).orderBy(F.xxhash64("row")).limit(SAMPLE).select("vector").toPandas()
+        indexes[length["size"]] = fit(unit_vectors(np.array(drawn["vector"].to_list())), length["count"], cosine, recall)
     shared = embeddings.sparkSession.sparkContext.broadcast(indexes)
 
-    def place(batches):
+    def visits(batches):
+        """Parts of equal length with their vectors, the places of these and the cells they visit, their own ones first."""
         for batch in batches:
             for size, part in batch.groupby("size"):
                 data = np.array(part["vector"].to_list())
-                binary = np.array([x.tobytes() for x in data], object)
-                unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+                unit = unit_vectors(data)
                 index = shared.value.get(size)  # a rare length has one cell
-                own = index.cells(unit) if index else np.zeros(len(data), np.int64)
+                own = index.cells(unit) if index else np.zeros(len(part), np.int64)
                 at, cells = index.visits(unit) if index else (np.zeros(0, np.int64),) * 2
-                every = np.concatenate([np.arange(len(data)), at])
-                yield pd.DataFrame({"cell": size * MAX_CODEWORDS**2 + np.concatenate([own, cells]), "row": part["row"].to_numpy()[every],
-                                    "home": np.arange(len(every)) < len(data), "vector": binary[every]})
+                yield part["row"].to_numpy(), data, np.concatenate([np.arange(len(part)), at]), size * MAX_CODEWORDS**2 + np.concatenate([own, cells])
+
+    def count(batches):
+        for row, _, _, cells in visits(batches):
+            home = np.arange(len(cells)) < len(row)
+            yield pd.DataFrame({"cell": cells, "n": 1, "residents": home.astype(np.int64)}).groupby("cell", as_index=False).sum()
+
+    def place(batches):
+        for row, data, at, cells in visits(batches):
+            binary = np.array([x.tobytes() for x in data], object)
+            yield pd.DataFrame({"cell": cells, "row": row[at], "home": np.arange(len(at)) < len(row), "vector": binary[at]})
 
-    placed = usable.mapInPandas(place, "cell long, row long, home boolean, vector binary")
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("home").alias("residents")).where("residents > 0").checkpoint()
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    sizes = usable.mapInPandas(count, "cell long, n long, residents long").groupBy("cell").agg(
+        F.sum("n").alias("n"), F.sum("residents").alias("residents")).where("residents > 0").checkpoint()
     bundles = (sizes.agg(F.sum("n")).first()[0] or 0) // 20_000 + 1
-    split = placed.join(sizes.select("cell", blocks.alias("blocks")), "cell").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    met = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "cell", "row", "home", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = in_blocks(usable.mapInPandas(place, "cell long, row long, home boolean, vector binary"), sizes)
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)})]
         for _, unit in rows.groupby(["cell", "low", "high"]):
-            row, count, a, b = compare(unit, cosine)
+            row, count, a, b = compare(unit, cosine, number)
             out += [pd.DataFrame({"a": row, "b": row, "links": count}), pd.DataFrame({"a": a, "b": b, "links": 0})]
         return pd.concat(out)
 

@@ -106,6 +106,27 @@ def test_vectors_link_as_brute_force_says(spark):
     assert all(rows[i]["n_links"] == 0 and rows[i]["kept"] for i, _ in odd)
 
 
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_vectors_link_across_blocks(spark, monkeypatch, number):
+    monkeypatch.setattr(embedding_links, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(embedding_links, "CELL_VECTORS", 30)
+    draw = np.random.default_rng(7)
+    vectors = (draw.normal(size=(10, 16))[np.arange(400) % 10 // 3] + 0.1 * draw.normal(size=(400, 16))).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i % 390, v.tolist()) for i, v in enumerate(vectors)], f"vec_id long, embedding array<{number}>")
+    found = sum(r["n_links"] for r in embedding_links.linked_vectors(frame).collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.95).sum() - 400
+    assert 0.99 * wanted <= found <= wanted and wanted > 10_000
+
+
+def test_visitors_of_a_large_cell_are_sent_once(spark):
+    placed = spark.range(9_000).selectExpr("1L as cell", "id as row", "id < 2 as home")
+    sizes = spark.createDataFrame([(1, 9_000, 2)], "cell long, n long, residents long")
+    rows = embedding_links.in_blocks(placed, sizes)
+    assert rows.where("not home").count() == 8_998
+    assert {tuple(r) for r in rows.where("home").select("row", "low", "high").collect()} == {(i, 0, k) for i in (0, 1) for k in range(3)}
+
+
 def test_vectors_meet_around_a_large_group_of_copies():
     for seed in range(4):
         draw = np.random.default_rng(seed)
